@@ -1,0 +1,21 @@
+"""Small lookup tables: broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a lookup table is hinted for broadcast.  Above it the
+# join is left to adaptive execution, which broadcasts from runtime sizes.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` hinted for broadcast when it holds at most ``limit`` rows.
+
+    The check reads at most ``limit + 1`` rows, so it stays cheap even when the
+    table turns out to be large; a large table keeps a shuffled join.
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
