@@ -26,6 +26,7 @@ def person_order() -> Window:
         F.col("title_id").asc_nulls_first(),
         F.col("employee_type").asc_nulls_first(),
         F.col("title_name").asc_nulls_first(),
+        F.col("employee_id").asc_nulls_first(),
     )
 
 
