@@ -401,3 +401,16 @@ def monthly_roster_snapshots(spark: SparkSession, root: str, start=DEFAULT_START
                              as_of=DEFAULT_AS_OF, out_path: str | None = None) -> DataFrame:
     out_path = out_path or scratch_path(spark, "monthly_roster")
     return jobs.monthly_roster_snapshots(spark, _t(spark, root, "team_roles"), out_path, start, as_of)
+
+
+# Streams and models live in their own modules; listed here so every named
+# job can be found in one place.
+from rosterkit.plans.risk import exit_risk_model_job as exit_risk_model
+from rosterkit.streaming.jobs import (
+    change_request_stream,
+    current_state_from_log_stream,
+    erasure_request_stream,
+    hire_upload_stream,
+)
+
+__all__ = [name for name in dir() if not name.startswith("_")]

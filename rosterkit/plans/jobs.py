@@ -168,7 +168,7 @@ def ingest_and_refresh(spark: SparkSession, db: Workforce, uploads: DataFrame, o
     write_table(parsed.filter(F.col("status") != "ok"), out_root, "rejected_hire_lines")
     accepted = parsed.filter(F.col("status") == "ok")
     write_staging(accepted_hires(accepted), out_root)
-    order = [F.col(c).asc_nulls_first() for c in HIRE_ORDER]
+    order = [F.col(c).asc_nulls_first() for c in (*HIRE_ORDER, "batch_id", "line_no")]
     numbered = number_in_order(accepted.select("batch_id", "line_no", *STAGED_COLUMNS), order,
                                greatest_id(db.employees))
     hired = numbered.select(
