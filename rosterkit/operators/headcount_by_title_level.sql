@@ -1,7 +1,7 @@
 -- Distinct working people per canonical team level and title.
 WITH levels AS (
   SELECT team_id,
-         CASE WHEN count(DISTINCT lower(trim(team_level))) = 1 AND count_if(team_level IS NULL) = 0
+         CASE WHEN count(DISTINCT lower(trim(team_level))) = 1 AND count(*) FILTER (WHERE team_level IS NULL) = 0
               THEN CASE min(lower(trim(team_level))) WHEN 'vp' THEN 'VP' WHEN 'director' THEN 'Director'
                                                   WHEN 'manager' THEN 'Manager' ELSE 'unknown' END
               ELSE 'unknown' END AS team_level

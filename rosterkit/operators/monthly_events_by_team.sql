@@ -19,8 +19,8 @@ WITH ev AS (
                t.title_name NULLS FIRST, r.employee_id NULLS FIRST))
 )
 SELECT CAST(date_trunc('month', start_date) AS DATE) AS dt, team_id,
-       CAST(count_if(h) AS BIGINT) AS new_hires, CAST(count_if(p) AS BIGINT) AS promotions,
-       CAST(count_if(tc) AS BIGINT) AS team_changes, CAST(count_if(c) AS BIGINT) AS contract_conversions,
-       CAST(count_if(x) AS BIGINT) AS exits
+       CAST(count(*) FILTER (WHERE h) AS BIGINT) AS new_hires, CAST(count(*) FILTER (WHERE p) AS BIGINT) AS promotions,
+       CAST(count(*) FILTER (WHERE tc) AS BIGINT) AS team_changes, CAST(count(*) FILTER (WHERE c) AS BIGINT) AS contract_conversions,
+       CAST(count(*) FILTER (WHERE x) AS BIGINT) AS exits
 FROM ev WHERE start_date IS NOT NULL AND (h OR p OR tc OR c OR x)
 GROUP BY 1, 2

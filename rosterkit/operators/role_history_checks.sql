@@ -5,7 +5,7 @@ person AS (
          lag(r.end_date) OVER (PARTITION BY r.system_id ORDER BY r.start_date NULLS FIRST, r.end_date NULLS LAST,
            r.team_id NULLS FIRST, r.title_id NULLS FIRST, r.employee_type NULLS FIRST, n.title_name NULLS FIRST,
            r.employee_id NULLS FIRST) AS prev_end,
-         count_if(r.end_date IS NULL) OVER (PARTITION BY r.system_id) AS open_rows
+         count(*) FILTER (WHERE r.end_date IS NULL) OVER (PARTITION BY r.system_id) AS open_rows
   FROM team_roles r LEFT JOIN names n ON r.title_id = n.title_id
   WHERE r.system_id IS NOT NULL
 ),

@@ -1,7 +1,7 @@
 -- Every distinct change request with status ok or quarantined and the first reason that applies.
 WITH reqs AS (SELECT * FROM role_changes QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY requested_at) = 1),
 per_person AS (
-  SELECT system_id, count_if(end_date IS NULL) AS open_rows, min(CASE WHEN end_date IS NULL THEN start_date END) AS open_start
+  SELECT system_id, count(*) FILTER (WHERE end_date IS NULL) AS open_rows, min(CASE WHEN end_date IS NULL THEN start_date END) AS open_start
   FROM team_roles WHERE system_id IS NOT NULL GROUP BY system_id
 ),
 checked AS (

@@ -13,11 +13,11 @@ WITH history AS (
 ),
 counts AS (
   SELECT date_trunc('month', start_date) AS dt,
-         count_if(role_number = 1) AS new_hires,
-         count_if(role_number > 1 AND title_name <> previous_title_name) AS promotions,
-         count_if(role_number > 1 AND team_id <> previous_team_id) AS team_changes,
-         count_if(role_number > 1 AND employee_type = 'Full time' AND previous_employee_type = 'Contractor') AS contract_conversions,
-         count_if(employee_type = 'Former') AS exits
+         count(*) FILTER (WHERE role_number = 1) AS new_hires,
+         count(*) FILTER (WHERE role_number > 1 AND title_name <> previous_title_name) AS promotions,
+         count(*) FILTER (WHERE role_number > 1 AND team_id <> previous_team_id) AS team_changes,
+         count(*) FILTER (WHERE role_number > 1 AND employee_type = 'Full time' AND previous_employee_type = 'Contractor') AS contract_conversions,
+         count(*) FILTER (WHERE employee_type = 'Former') AS exits
   FROM history WHERE start_date IS NOT NULL GROUP BY 1
 ),
 months AS (
