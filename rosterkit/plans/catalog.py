@@ -406,6 +406,15 @@ def monthly_roster_snapshots(spark: SparkSession, root: str, start=DEFAULT_START
 # Streams and models live in their own modules; listed here so every named
 # job can be found in one place.
 from rosterkit.plans.risk import exit_risk_model_job as exit_risk_model
+
+
+def exit_risk_backtest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Train two years back, score one year back, compare with the exits that followed."""
+    from rosterkit.plans.risk import exit_risk_backtest as backtest
+
+    return backtest(_t(spark, root, "team_roles"), as_of)
+
+
 from rosterkit.streaming.jobs import (
     change_request_stream,
     current_state_from_log_stream,
