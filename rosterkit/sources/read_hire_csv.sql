@@ -10,7 +10,7 @@ kept AS (
 ),
 split AS (
   SELECT batch_id, line_no,
-         list_transform(regexp_extract_all(l, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || l, ',("(?:[^"]|"")*"|[^,]*)', 1),
            lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                           THEN replace(substr(f, 2, length(f) - 2), '""', '"')
                           WHEN f = '' THEN NULL ELSE f END) AS f

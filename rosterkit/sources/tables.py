@@ -7,7 +7,9 @@ missing or has another type fails the read and names the table.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable, Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,11 +89,21 @@ def load_rows(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, TABLE_SCHEMAS[name])
 
 
+def _normal_path(path: str) -> str:
+    """A path or URI in one comparable form: local paths plain, others with scheme and host."""
+    parsed = urlparse(path)
+    local = posixpath.normpath(parsed.path or "/")
+    if parsed.scheme in ("", "file"):
+        return local
+    return f"{parsed.scheme}://{parsed.netloc}{local}"
+
+
 def _reads_path(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/")
+    """Whether any file the plan of ``df`` reads lies at or under ``path``."""
+    target = _normal_path(path)
     for f in df.inputFiles():
-        plain = f.split(":", 1)[1] if f.startswith("file:") else f
-        if plain.startswith(target + "/") or plain == target or f.startswith(target + "/"):
+        source = _normal_path(f)
+        if source == target or source.startswith(target.rstrip("/") + "/"):
             return True
     return False
 
