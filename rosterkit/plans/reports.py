@@ -57,14 +57,23 @@ LEAVER_COLUMNS = ("system_id", "first_name", "last_name", "employee_type", "hire
                   "last_change_date", "change_type", "last_team", "last_title", "tenure_years")
 
 
-def _latest_state_hits(log: DataFrame) -> DataFrame:
-    """Pairs (log row, new_state entry equal to the person's latest effective date)."""
+def _latest_state_hits(log: DataFrame, people: DataFrame | None = None) -> DataFrame:
+    """Pairs (log row, new_state entry equal to the person's latest effective date).
+
+    ``people`` (system_id) first narrows the log to the people a report can
+    show, so the explode and the shuffles carry only their rows.  The result is
+    hash-partitioned by person; every branch built on it reuses that one
+    shuffle.
+    """
+    if people is not None:
+        log = log.join(people, "system_id", "left_semi")
     latest = last_change_dates(log).filter(F.col("system_id").isNotNull())
     hits = F.filter("new_state", lambda e: e["value"] == F.col("last_change_date"))
     return (log.join(latest, "system_id")
             .select("system_id", "change_date", "change_type", "old_state", "new_state",
                     "last_change_date", F.explode(hits).alias("_hit"))
-            .drop("_hit"))
+            .drop("_hit")
+            .repartition("system_id"))
 
 
 def _old_state_names(hits: DataFrame, entry: str, lookup: DataFrame, out: str) -> DataFrame:
@@ -82,15 +91,14 @@ def former_employees(db: Workforce) -> DataFrame:
     a person with several log rows on their latest date appears once per
     combination.  All joins are on ``system_id`` and share one partitioning.
     """
-    log = db.change_log
-    hits = _latest_state_hits(log)
+    leavers = former_roles(db.team_roles).select("system_id", "employee_type")
+    hits = _latest_state_hits(db.change_log, leavers.select("system_id").distinct())
     teams = db.teams_hierarchy.select(F.col("team_id").cast("string").alias("_id"),
                                       F.col("team_name").alias("_name"))
     titles = small_side(db.titles.select(F.col("title_id").cast("string").alias("_id"),
                                          F.col("title_name").alias("_name")))
     last_team = _old_state_names(hits, "team_id", teams, "last_team")
     last_title = _old_state_names(hits, "title_id", titles, "last_title")
-    leavers = former_roles(db.team_roles).select("system_id", "employee_type")
     months = month_diff(try_date(F.col("last_change_date")), F.col("hire_start_date"))
     return (db.employees.select("system_id", "first_name", "last_name")
             .join(hire_dates(db.team_roles), "system_id")
@@ -109,8 +117,8 @@ def former_employees_latest(db: Workforce) -> DataFrame:
     change type.  The choice is a grouped ``min`` over a struct, which
     aggregates partially and so copes with people who have very many rows.
     """
-    log = db.change_log
-    hits = _latest_state_hits(log)
+    leavers = former_roles(db.team_roles).select("system_id").distinct()
+    hits = _latest_state_hits(db.change_log, leavers)
     new_type = state_value(F.col("new_state"), "employee_type")
     choice = F.struct(
         (~F.coalesce(new_type == FORMER, F.lit(False))).alias("not_exit"),
@@ -131,7 +139,6 @@ def former_employees_latest(db: Workforce) -> DataFrame:
              .groupBy("system_id")
              .agg(F.min(F.struct("first_name", "last_name")).alias("n"))
              .select("system_id", "n.first_name", "n.last_name"))
-    leavers = former_roles(db.team_roles).select("system_id").distinct()
     months = month_diff(try_date(F.col("last_change_date")), F.col("hire_start_date"))
     return (names
             .join(leavers, "system_id")
