@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 
 from rosterkit.functions.dates import month_diff
 from rosterkit.operators.dims import small_side
+from rosterkit.operators.sequence import HOT_KEY_ROWS, sequence_within
 from rosterkit.schema import CONTRACTOR, FORMER, FULL_TIME
 
 EVENT_COLUMNS = ("start_date", "system_id", "title_id", "team_id")
 
 
-def person_order() -> Window:
-    """Each person's roles in time order, with a full tie-break on the row's values."""
-    return Window.partitionBy("system_id").orderBy(
+ORDER_COLUMNS = ("start_date", "end_date", "team_id", "title_id", "employee_type", "title_name",
+                 "employee_id")
+
+
+def role_order() -> list[Column]:
+    """Time order of a person's roles, with a full tie-break on the row's values."""
+    return [
         F.col("start_date").asc_nulls_first(),
         F.col("end_date").asc_nulls_last(),
         F.col("team_id").asc_nulls_first(),
@@ -27,26 +32,38 @@ def person_order() -> Window:
         F.col("employee_type").asc_nulls_first(),
         F.col("title_name").asc_nulls_first(),
         F.col("employee_id").asc_nulls_first(),
-    )
+    ]
+
+
+def person_order() -> Window:
+    """Each person's roles in time order."""
+    return Window.partitionBy("system_id").orderBy(*role_order())
 
 
-def role_history_with_previous(roles: DataFrame, titles: DataFrame) -> DataFrame:
+def role_history_with_previous(roles: DataFrame, titles: DataFrame,
+                               hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Number each person's roles and attach the previous role's title name, team and type.
 
     Rows without a person are left out.  The title join is a left join, so a
-    role with an unknown title keeps one row with a null name.
+    role with an unknown title keeps one row with a null name.  Numbering is
+    one window pass per person, except for people with more than
+    ``hot_rows`` rows, whose rows are spread over many tasks.
     """
-    w = person_order()
     named = (roles.filter(F.col("system_id").isNotNull())
-             .join(small_side(titles.select("title_id", "title_name")), "title_id", "left"))
-    return named.select(
+             .join(small_side(titles.select("title_id", "title_name")), "title_id", "left")
+             .select("system_id", "team_id", "title_id", "title_name", "employee_id",
+                     "employee_type", "start_date", "end_date"))
+    return sequence_within(named, "system_id", role_order(),
+                           ["title_name", "team_id", "employee_type", "start_date", "end_date"],
+                           number="role_number", hot_rows=hot_rows)
+
+
+def history_columns(history: DataFrame) -> DataFrame:
+    """The published columns of role history, without the extra previous dates."""
+    return history.select(
         "system_id", "team_id", "title_id", "title_name", "employee_id", "employee_type",
-        "start_date", "end_date",
-        F.row_number().over(w).cast("bigint").alias("role_number"),
-        F.lag("title_name").over(w).alias("previous_title_name"),
-        F.lag("team_id").over(w).alias("previous_team_id"),
-        F.lag("employee_type").over(w).alias("previous_employee_type"),
-    )
+        "start_date", "end_date", "role_number", "previous_title_name", "previous_team_id",
+        "previous_employee_type")
 
 
 def hire_flag() -> Column:
@@ -167,13 +184,11 @@ def time_to_promotion(history: DataFrame) -> DataFrame:
 
 def rehires(history: DataFrame) -> DataFrame:
     """People who came back after leaving: the row after a Former row, itself not Former."""
-    w = person_order()
-    with_exit = history.withColumn("exit_date", F.lag("start_date").over(w))
     back = (F.col("previous_employee_type") == FORMER) & F.coalesce(
         F.col("employee_type") != FORMER, F.lit(True))
-    return with_exit.filter(back).select(
-        "system_id", "exit_date",
+    return history.filter(back).select(
+        "system_id", F.col("previous_start_date").alias("exit_date"),
         F.col("start_date").alias("rehire_date"),
-        F.datediff("start_date", "exit_date").alias("gap_days"),
+        F.datediff("start_date", "previous_start_date").alias("gap_days"),
         "team_id", "title_id", "employee_type",
     )

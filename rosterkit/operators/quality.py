@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterkit.operators.history import person_order
+from rosterkit.operators.history import role_order
+from rosterkit.operators.sequence import sequence_within
 from rosterkit.operators.tree import tree_edges, reachability
 from rosterkit.schema import KNOWN_TYPES, TEAM_LEVELS
 
@@ -25,18 +26,17 @@ def role_faults(roles: DataFrame, employees: DataFrame, teams: DataFrame,
     a person skip it, so a mass of null ids never lands in one window task.
     """
     title_names = titles.groupBy("title_id").agg(F.min("title_name").alias("title_name"))
-    person = roles.filter(F.col("system_id").isNotNull()).join(title_names, "title_id", "left")
-    w = person_order()
-    per_person = person.select(
-        *ROLE_COLUMNS,
-        F.lag("end_date").over(w).alias("_prev_end"),
-        F.count_if(F.col("end_date").isNull()).over(Window.partitionBy("system_id")).alias("_open"),
-    )
+    person = (roles.filter(F.col("system_id").isNotNull()).join(title_names, "title_id", "left")
+              .select(*ROLE_COLUMNS, "title_name"))
+    ordered = sequence_within(person, "system_id", role_order(), ["end_date"], number="_n") \
+        .withColumnRenamed("previous_end_date", "_prev_end").drop("title_name", "_n")
+    open_rows = (roles.filter(F.col("system_id").isNotNull() & F.col("end_date").isNull())
+                 .groupBy("system_id").agg(F.count(F.lit(1)).alias("_open")))
     nobody = roles.filter(F.col("system_id").isNull()).select(
-        *ROLE_COLUMNS, F.lit(None).cast("date").alias("_prev_end"), F.lit(0).cast("bigint").alias("_open"))
-    rows = per_person.unionByName(nobody)
-    copy_no = F.row_number().over(Window.partitionBy(*ROLE_COLUMNS).orderBy(F.lit(1)))
-    rows = (rows.withColumn("_copy", copy_no)
+        *ROLE_COLUMNS, F.lit(None).cast("date").alias("_prev_end"))
+    rows = ordered.unionByName(nobody).join(open_rows, "system_id", "left") \
+        .withColumn("_row_key", F.struct(*ROLE_COLUMNS))
+    rows = (sequence_within(rows, "_row_key", [F.col("_row_key")], [], number="_copy")
             .join(_known(employees, "system_id", "_person_known"), "system_id", "left")
             .join(_known(teams, "team_id", "_team_known"), "team_id", "left")
             .join(_known(titles, "title_id", "_title_known"), "title_id", "left"))

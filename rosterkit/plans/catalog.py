@@ -96,7 +96,7 @@ def tenure_by_person(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
 
 
 def role_history_with_previous(spark: SparkSession, root: str) -> DataFrame:
-    return _history(spark, root)
+    return history.history_columns(_history(spark, root))
 
 
 def new_hires(spark: SparkSession, root: str) -> DataFrame:

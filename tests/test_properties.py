@@ -84,3 +84,14 @@ def test_empty_tables_give_empty_reports(spark):
     series = reports.monthly_report(spark, empty, AS_OF, start="2019-11-01").collect()
     assert [(r.dt, r.net_employee_count) for r in series] == [
         (dt.date(2019, 11, 1), 0), (dt.date(2019, 12, 1), 0), (dt.date(2020, 1, 1), 0)]
+
+
+def test_hot_people_take_the_spread_path_with_the_same_result(spark):
+    from rosterkit.operators.history import history_columns, role_history_with_previous
+    from rosterkit.plans.reference_sql import reference_sql
+
+    root = str(data_dir() / "odd")
+    roles, titles = scan_table(spark, root, "team_roles"), scan_table(spark, root, "titles")
+    spread = history_columns(role_history_with_previous(roles, titles, hot_rows=2))
+    problem = oracle.diff(spread, oracle.duck(root), reference_sql()["role_history_with_previous"])
+    assert problem is None, problem
