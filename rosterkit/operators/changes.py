@@ -56,7 +56,13 @@ def _state_of(row: Column) -> Column:
 
 
 def capture_old_state(changes: DataFrame, roles: DataFrame) -> DataFrame:
-    """Each requested person's open role as a before-image; several open rows fail the job."""
+    """Each requested person's open role as a before-image; several open rows fail the job.
+
+    The check runs before the plan is returned (it reads one emptiness bit),
+    and the state expression also raises if it ever meets such a person.
+    """
+    if not people_with_several_open(changes, roles).isEmpty():
+        raise SeveralOpenRolesError("a requested person holds several open roles")
     people = changes.select("system_id").filter(F.col("system_id").isNotNull()).distinct()
     summary = people.join(open_role_summary(roles), "system_id", "left")
     return summary.select(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rosterkit.functions.status import is_active
 from rosterkit.schema import CONTRACTOR, DEFAULT_AS_OF, FORMER, LEADER_TITLE_IDS
+from rosterkit.session import cut_lineage
 
 HORIZON_DAYS = 365
 # Number of monthly snapshots the model learns from, going back from the latest usable one.
@@ -83,13 +84,15 @@ def train_exit_model(roles: DataFrame, cutoff) -> PipelineModel:
     """Fit the model on role rows starting on or before ``cutoff`` only."""
     cutoff = _day(cutoff)
     seen = roles.filter(F.col("start_date") <= F.lit(cutoff.isoformat()).cast("date"))
-    data = snapshot_features(seen, training_days(cutoff), with_label=True)
+    # The fit passes over the data many times; a checkpoint in the shared folder
+    # computes the features once and survives a lost executor.
+    data = cut_lineage(snapshot_features(seen, training_days(cutoff), with_label=True))
     stages = [
         StringIndexer(inputCol="title", outputCol="title_ix", handleInvalid="keep"),
         OneHotEncoder(inputCol="title_ix", outputCol="title_vec", handleInvalid="keep"),
         VectorAssembler(inputCols=[*NUMERIC, "title_vec"], outputCol="features"),
         LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01,
-                           standardization=True, maxIter=100),
+                           standardization=True, maxIter=50),
     ]
     return Pipeline(stages=stages).fit(data)
 

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rosterkit.model import Workforce
@@ -143,8 +142,8 @@ def test_change_for_person_with_two_open_roles_fails(spark, sample):
     with pytest.raises(SeveralOpenRolesError):
         apply_role_changes(db, changes, AS_OF)
     from rosterkit.operators.changes import capture_old_state
-    with pytest.raises(PySparkException):
-        capture_old_state(changes, db.team_roles).collect()
+    with pytest.raises(SeveralOpenRolesError):
+        capture_old_state(changes, db.team_roles)
     assert db.team_roles.count() == 16
 
 
