@@ -9,13 +9,14 @@ before-image is the previous request's after-image.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit.functions.dates import as_date
 from rosterkit.functions.state import encode_state
 from rosterkit.model import Workforce
 from rosterkit.operators.roles import open_roles
+from rosterkit.operators.sequence import sequence_within
 from rosterkit.schema import CHANGE_LOG, DEFAULT_AS_OF, TEAM_ROLES
 
 REQUEST_COLUMNS = ("request_id", "system_id", "change_date", "change_type", "new_team_id",
@@ -31,11 +32,26 @@ def distinct_requests(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["request_id"]) if "request_id" in changes.columns else changes
 
 
-def request_order() -> Window:
+def request_order() -> list[Column]:
     """Each person's requests in application order."""
-    return Window.partitionBy("system_id").orderBy(
-        F.col("seq").asc_nulls_first(), F.col("change_date").asc_nulls_first(),
-        F.col("request_id").asc_nulls_first())
+    return [F.col("seq").asc_nulls_first(), F.col("change_date").asc_nulls_first(),
+            F.col("request_id").asc_nulls_first()]
+
+
+def chained_requests(changes: DataFrame, previous: list[str]) -> DataFrame:
+    """Distinct requests numbered per person in application order, with ``next_change_date``.
+
+    The next request's date is read as the previous one in reverse order; both
+    passes spread a person with very many requests over many tasks.
+    """
+    reqs = distinct_requests(changes)
+    forward = sequence_within(reqs, "system_id", request_order(), previous, number="request_number")
+    backward = [F.col("seq").desc_nulls_last(), F.col("change_date").desc_nulls_last(),
+                F.col("request_id").desc_nulls_last()]
+    nexts = sequence_within(reqs.select("request_id", "system_id", "seq", "change_date"),
+                            "system_id", backward, ["change_date"], number="_back")
+    return forward.join(nexts.select("request_id", F.col("previous_change_date").alias("next_change_date")),
+                        "request_id")
 
 
 def open_role_summary(roles: DataFrame) -> DataFrame:
@@ -99,14 +115,13 @@ def open_new_roles(changes: DataFrame, badges: DataFrame | None = None) -> DataF
     ``badges`` (system_id, employee_id) carries each person's badge forward;
     without it new roles have no badge.
     """
-    reqs = distinct_requests(changes)
-    w = request_order()
-    rows = reqs.select(
+    chained = chained_requests(changes, [])
+    rows = chained.select(
         "request_id", "system_id",
         F.col("new_team_id").alias("team_id"), F.col("new_title_id").alias("title_id"),
         F.col("new_employee_type").alias("employee_type"),
         F.col("change_date").alias("start_date"),
-        F.lead("change_date").over(w).alias("end_date"))
+        F.col("next_change_date").alias("end_date"))
     if badges is None:
         rows = rows.withColumn("employee_id", F.lit(None).cast("string"))
     else:
@@ -116,14 +131,13 @@ def open_new_roles(changes: DataFrame, badges: DataFrame | None = None) -> DataF
 
 def append_change_log(changes: DataFrame, roles: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One audit row per request: after-image of the request, before-image of the state it replaces."""
-    reqs = distinct_requests(changes)
-    w = request_order()
     summary = open_role_summary(roles)
     new_state = encode_state(F.col("new_title_id"), F.col("new_team_id"),
                              F.col("new_employee_type"), F.col("change_date"))
-    staged = reqs.select("*", new_state.alias("new_state")).withColumn(
-        "_prev", F.lag("new_state").over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1)
+    staged = sequence_within(distinct_requests(changes).withColumn("new_state", new_state),
+                             "system_id", request_order(), ["new_state"], number="_number") \
+        .withColumnRenamed("previous_new_state", "_prev") \
+        .withColumn("_first", F.col("_number") == 1)
     # With several open rows there is no single before-image; it stays null here,
     # and apply_role_changes refuses such people before building anything.
     first_old = F.when(F.col("open_rows") == 1, _state_of(F.col("open_row")))
@@ -168,9 +182,14 @@ def validate_role_changes(changes: DataFrame, roles: DataFrame) -> DataFrame:
         F.lit(True).alias("_known"),
         F.count_if(F.col("end_date").isNull()).alias("_open"),
         F.min(F.when(F.col("end_date").isNull(), F.col("start_date"))).alias("_open_start")))
-    same_seq = F.count(F.lit(1)).over(Window.partitionBy("system_id", "seq"))
-    per_req = F.count(F.lit(1)).over(Window.partitionBy("system_id"))
-    checked = (reqs.withColumn("_same_seq", same_seq).withColumn("_reqs", per_req)
+    # Request counts per person and per (person, seq), null keys grouped as keys.
+    same_seq = reqs.groupBy(F.col("system_id").alias("_sid"), F.col("seq").alias("_seq")).agg(
+        F.count(F.lit(1)).alias("_same_seq"))
+    per_req = reqs.groupBy(F.col("system_id").alias("_pid")).agg(F.count(F.lit(1)).alias("_reqs"))
+    checked = (reqs
+               .join(same_seq, F.col("system_id").eqNullSafe(F.col("_sid"))
+                     & F.col("seq").eqNullSafe(F.col("_seq")), "left")
+               .join(per_req, F.col("system_id").eqNullSafe(F.col("_pid")), "left")
                .join(per_person, "system_id", "left"))
     reason = (F.when(F.col("system_id").isNull(), "null_person")
               .when(F.col("_known").isNull(), "unknown_person")

@@ -160,22 +160,30 @@ def monthly_events_by_team(events: DataFrame) -> DataFrame:
             .agg(*event_counts(events)))
 
 
-def time_to_promotion(history: DataFrame) -> DataFrame:
+def time_to_promotion(history: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Months each promoted person spent under the title name they left.
 
-    The run of equal title names before the promotion is found in the same
-    per-person window pass: ``run_first`` carries the start of the latest run
-    forward, and the promotion row reads it from the row before.
+    Consecutive rows with one title name form a run: numbering each person's
+    rows within their title gives a number that, subtracted from the role
+    number, is constant along a run.  The run's first start is an aggregate,
+    and the run a promotion leaves is the one of the previous title that ends
+    on the row just before it, so the match is an equi-join.  No step keeps a
+    person's rows in one task.
     """
-    w = person_order()
-    starts_run = (F.col("role_number") == 1) | ~F.col("title_name").eqNullSafe(
-        F.col("previous_title_name"))
-    run = history.withColumn(
-        "run_first",
-        F.last(F.when(starts_run, F.struct(F.col("start_date").alias("d"))), ignorenulls=True)
-        .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    ).withColumn("title_start", F.lag(F.col("run_first")["d"]).over(w))
-    return run.filter(promotion_flag()).select(
+    keyed = history.withColumn("_who", F.struct("system_id", "title_name"))
+    numbered = sequence_within(keyed, "_who", [F.col("role_number")], [], number="_n",
+                               hot_rows=hot_rows)
+    runs = (numbered.groupBy("system_id", "title_name", (F.col("role_number") - F.col("_n")).alias("_run"))
+            .agg(F.max("role_number").alias("_last"),
+                 F.min_by(F.struct(F.col("start_date").alias("d")), F.col("role_number"))
+                 .alias("_first"))
+            .select(F.col("system_id").alias("_sid"), F.col("title_name").alias("_title"),
+                    (F.col("_last") + 1).alias("_after"), F.col("_first")["d"].alias("title_start")))
+    promoted = history.filter(promotion_flag())
+    joined = promoted.join(runs, (F.col("system_id") == F.col("_sid"))
+                           & (F.col("previous_title_name") == F.col("_title"))
+                           & (F.col("role_number") == F.col("_after")), "left")
+    return joined.select(
         "system_id", "start_date", "role_number", "title_name", "previous_title_name",
         "title_start",
         month_diff(F.col("start_date"), F.col("title_start")).alias("months_in_title"),
