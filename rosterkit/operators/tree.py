@@ -62,25 +62,31 @@ def tree_roots(teams: DataFrame, edges: DataFrame) -> DataFrame:
 def org_tree_paths(teams: DataFrame) -> DataFrame:
     """Every path from a root down the tree, never visiting a team twice.
 
-    Expressed as a recursive common table expression, so Spark runs the
-    level-by-level expansion itself.
+    Level by level: the paths ending at depth ``d`` meet the edge list, and
+    each extension that does not revisit a team becomes a path of depth
+    ``d + 1``.  Each level is checkpointed; the walk stops when a level is
+    empty, so it needs no depth or row limit.
     """
-    spark = teams.sparkSession
-    edges = tree_edges(teams)
-    roots = tree_roots(teams, edges)
-    return spark.sql(
-        """
-        WITH RECURSIVE paths(team_id, root_team_id, depth, path) AS (
-          SELECT team_id, team_id, 0, array(team_id) FROM {roots}
-          UNION ALL
-          SELECT e.child, p.root_team_id, p.depth + 1, concat(p.path, array(e.child))
-          FROM paths p JOIN {edges} e ON e.team_id = p.team_id
-          WHERE NOT array_contains(p.path, e.child)
-        )
-        SELECT team_id, root_team_id, CAST(depth AS INT) AS depth, path FROM paths
-        """,
-        roots=roots, edges=edges,
-    )
+    edges = tree_edges(teams).select(F.col("team_id").alias("_from"), F.col("child").alias("_to"))
+    level = cut_lineage(tree_roots(teams, tree_edges(teams)).select(
+        "team_id", F.col("team_id").alias("root_team_id"), F.lit(0).alias("depth"),
+        F.array("team_id").alias("path")))
+    levels = [level]
+    for depth in range(1, MAX_DEPTH):
+        level = cut_lineage(
+            level.join(edges, F.col("team_id") == F.col("_from"))
+            .filter(~F.array_contains("path", F.col("_to")))
+            .select(F.col("_to").alias("team_id"), "root_team_id", F.lit(depth).alias("depth"),
+                    F.concat("path", F.array("_to")).alias("path")))
+        if level.isEmpty():
+            break
+        levels.append(level)
+    else:
+        raise RuntimeError(f"team tree deeper than {MAX_DEPTH} levels")
+    out = levels[0]
+    for more in levels[1:]:
+        out = out.unionByName(more)
+    return out.select("team_id", "root_team_id", F.col("depth").cast("int"), "path")
 
 
 def subtree_pairs(teams: DataFrame) -> DataFrame:
