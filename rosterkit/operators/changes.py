@@ -38,20 +38,25 @@ def request_order() -> list[Column]:
             F.col("request_id").asc_nulls_first()]
 
 
-def chained_requests(changes: DataFrame, previous: list[str]) -> DataFrame:
-    """Distinct requests numbered per person in application order, with ``next_change_date``.
+def chained_requests(changes: DataFrame) -> DataFrame:
+    """Distinct requests numbered per person in application order, with their chain.
 
-    The next request's date is read as the previous one in reverse order; both
-    passes spread a person with very many requests over many tasks.
+    Adds ``request_number``, the after-image ``new_state``, the previous
+    request's after-image and the next request's date.  Numbering spreads a
+    person with very many requests over many tasks; the next date comes from
+    an equi-join on (person, number + 1), whose keys are unique.
     """
-    reqs = distinct_requests(changes)
-    forward = sequence_within(reqs, "system_id", request_order(), previous, number="request_number")
-    backward = [F.col("seq").desc_nulls_last(), F.col("change_date").desc_nulls_last(),
-                F.col("request_id").desc_nulls_last()]
-    nexts = sequence_within(reqs.select("request_id", "system_id", "seq", "change_date"),
-                            "system_id", backward, ["change_date"], number="_back")
-    return forward.join(nexts.select("request_id", F.col("previous_change_date").alias("next_change_date")),
-                        "request_id")
+    new_state = encode_state(F.col("new_title_id"), F.col("new_team_id"),
+                             F.col("new_employee_type"), F.col("change_date"))
+    reqs = distinct_requests(changes).withColumn("new_state", new_state)
+    forward = sequence_within(reqs, "system_id", request_order(), ["new_state"],
+                              number="request_number")
+    following = forward.select(F.col("system_id").alias("_sid"),
+                               (F.col("request_number") - 1).alias("_number"),
+                               F.col("change_date").alias("next_change_date"))
+    return forward.join(following, F.col("system_id").eqNullSafe(F.col("_sid"))
+                        & (F.col("request_number") == F.col("_number")), "left") \
+        .drop("_sid", "_number")
 
 
 def open_role_summary(roles: DataFrame) -> DataFrame:
@@ -109,13 +114,8 @@ def close_open_roles(changes: DataFrame, roles: DataFrame) -> DataFrame:
             .select([f.name for f in TEAM_ROLES.fields]))
 
 
-def open_new_roles(changes: DataFrame, badges: DataFrame | None = None) -> DataFrame:
-    """One new role per request, ending when the person's next request takes effect.
-
-    ``badges`` (system_id, employee_id) carries each person's badge forward;
-    without it new roles have no badge.
-    """
-    chained = chained_requests(changes, [])
+def new_roles_from(chained: DataFrame, badges: DataFrame | None = None) -> DataFrame:
+    """The role each chained request opens, ending when the next one takes effect."""
     rows = chained.select(
         "request_id", "system_id",
         F.col("new_team_id").alias("team_id"), F.col("new_title_id").alias("title_id"),
@@ -129,24 +129,33 @@ def open_new_roles(changes: DataFrame, badges: DataFrame | None = None) -> DataF
     return rows.select("request_id", *[f.name for f in TEAM_ROLES.fields])
 
 
-def append_change_log(changes: DataFrame, roles: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One audit row per request: after-image of the request, before-image of the state it replaces."""
+def open_new_roles(changes: DataFrame, badges: DataFrame | None = None) -> DataFrame:
+    """One new role per request, ending when the person's next request takes effect.
+
+    ``badges`` (system_id, employee_id) carries each person's badge forward;
+    without it new roles have no badge.
+    """
+    return new_roles_from(chained_requests(changes), badges)
+
+
+def log_rows_from(chained: DataFrame, roles: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The audit row of each chained request."""
     summary = open_role_summary(roles)
-    new_state = encode_state(F.col("new_title_id"), F.col("new_team_id"),
-                             F.col("new_employee_type"), F.col("change_date"))
-    staged = sequence_within(distinct_requests(changes).withColumn("new_state", new_state),
-                             "system_id", request_order(), ["new_state"], number="_number") \
-        .withColumnRenamed("previous_new_state", "_prev") \
-        .withColumn("_first", F.col("_number") == 1)
     # With several open rows there is no single before-image; it stays null here,
     # and apply_role_changes refuses such people before building anything.
     first_old = F.when(F.col("open_rows") == 1, _state_of(F.col("open_row")))
-    return (staged.join(summary, "system_id", "left")
+    return (chained.join(summary, "system_id", "left")
             .select("request_id", as_date(as_of).alias("change_date"), "change_type", "system_id",
-                    F.when(F.col("_first"), first_old).otherwise(F.col("_prev")).alias("old_state"),
+                    F.when(F.col("request_number") == 1, first_old)
+                    .otherwise(F.col("previous_new_state")).alias("old_state"),
                     "new_state"))
 
 
+def append_change_log(changes: DataFrame, roles: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One audit row per request: after-image of the request, before-image of the state it replaces."""
+    return log_rows_from(chained_requests(changes), roles, as_of)
+
+
 def people_with_several_open(changes: DataFrame, roles: DataFrame) -> DataFrame:
     """Requested people who hold more than one open role."""
     people = changes.select("system_id").filter(F.col("system_id").isNotNull()).distinct()
@@ -167,9 +176,10 @@ def apply_role_changes(db: Workforce, changes: DataFrame, as_of=DEFAULT_AS_OF,
     if carry_badge:
         badges = (open_role_summary(db.team_roles).filter(F.col("open_rows") == 1)
                   .select("system_id", F.col("open_row.employee_id").alias("employee_id")))
+    chained = chained_requests(changes)
     closed = close_open_roles(changes, db.team_roles)
-    opened = open_new_roles(changes, badges).drop("request_id")
-    log_rows = append_change_log(changes, db.team_roles, as_of).drop("request_id")
+    opened = new_roles_from(chained, badges).drop("request_id")
+    log_rows = log_rows_from(chained, db.team_roles, as_of).drop("request_id")
     return db.replace(
         team_roles=closed.unionByName(opened),
         change_log=db.change_log.unionByName(log_rows.select([f.name for f in CHANGE_LOG.fields])))
