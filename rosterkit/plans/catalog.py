@@ -291,8 +291,11 @@ def validate_role_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes.validate_role_changes(_t(spark, root, "role_changes"), _t(spark, root, "team_roles"))
 
 
-def capture_old_state(spark: SparkSession, root: str) -> DataFrame:
-    return changes.capture_old_state(_t(spark, root, "role_changes"), _t(spark, root, "team_roles"))
+def capture_old_state(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Before-images of the requested people; people with several open roles are set aside."""
+    out_root = out_root or scratch_path(spark, "capture_old_state")
+    reqs = _applicable_requests(spark, root, out_root)
+    return changes.capture_old_state(reqs, _t(spark, root, "team_roles"))
 
 
 def close_open_roles(spark: SparkSession, root: str) -> DataFrame:
@@ -379,9 +382,9 @@ def stage_hires(spark: SparkSession, root: str, out_root: str | None = None) ->
 
 
 def clear_staging(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    out_root = out_root or scratch_path(spark, "clear_staging")
-    hire_files.write_staging(hire_files.scan_staging(spark, root), out_root)
-    return hire_files.clear_staging(spark, out_root)
+    """A new, empty staging version with the six staging columns."""
+    hire_files.scan_staging(spark, root)
+    return hire_files.clear_staging(spark, out_root or scratch_path(spark, "clear_staging"))
 
 
 def ingest_and_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,

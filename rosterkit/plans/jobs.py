@@ -8,6 +8,8 @@ only become visible to callers once every write has succeeded.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,7 +169,7 @@ def ingest_and_refresh(spark: SparkSession, db: Workforce, uploads: DataFrame, o
     parsed = parse_hire_lines(uploads)
     write_table(parsed.filter(F.col("status") != "ok"), out_root, "rejected_hire_lines")
     accepted = parsed.filter(F.col("status") == "ok")
-    write_staging(accepted_hires(accepted), out_root)
+    write_staging(accepted_hires(accepted), f"{out_root.rstrip('/')}/loading")
     order = [F.col(c).asc_nulls_first() for c in (*HIRE_ORDER, "batch_id", "line_no")]
     numbered = number_in_order(accepted.select("batch_id", "line_no", *STAGED_COLUMNS), order,
                                greatest_id(db.employees))
@@ -191,14 +193,24 @@ ROSTER_COLUMNS = tuple(f.name for f in TEAM_ROLES.fields)
 
 def monthly_roster_snapshots(spark: SparkSession, roles: DataFrame, out_path: str,
                              start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Write the roster at every month end into ``out_path`` partitioned by month.
+    """Write the roster at every month end into ``out_path``, one partition per month.
 
-    Only the partitions of months in this run are replaced (dynamic partition
-    overwrite), so rerunning one month leaves the others as they are.
+    Each run appends its months under its own run number; reading takes, per
+    month, the latest run.  Rerunning one month therefore replaces that month
+    only, and no earlier file is touched.
     """
+    run = time.time_ns()
     present = month_end_presence(roles, start, as_of, columns=ROSTER_COLUMNS)
-    (present.select("dt", *ROSTER_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(out_path))
-    back = spark.read.schema(T.StructType(TEAM_ROLES.fields + [T.StructField("dt", T.DateType())])) \
-        .parquet(out_path)
-    return back.select("dt", *ROSTER_COLUMNS)
+    (present.select("dt", *ROSTER_COLUMNS, F.lit(run).cast("bigint").alias("run"))
+     .write.mode("append").partitionBy("dt", "run").parquet(out_path))
+    return read_roster_snapshots(spark, out_path)
+
+
+def read_roster_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The latest written roster of every month in ``path``."""
+    schema = T.StructType(TEAM_ROLES.fields + [T.StructField("dt", T.DateType()),
+                                               T.StructField("run", T.LongType())])
+    rows = spark.read.schema(schema).parquet(path)
+    # One row per month: bounded by the calendar.
+    latest = rows.groupBy("dt").agg(F.max("run").alias("run"))
+    return rows.join(F.broadcast(latest), ["dt", "run"]).select("dt", *ROSTER_COLUMNS)

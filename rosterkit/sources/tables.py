@@ -108,13 +108,17 @@ def _reads_path(df: DataFrame, path: str) -> bool:
     return False
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> str:
-    """Write ``df`` as table ``name`` under ``root``; refuse to overwrite a path ``df`` reads."""
+def write_table(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as a new table ``name`` under ``root``.
+
+    The target must not exist yet: a job writes new versions and never
+    replaces or removes a table, least of all one its own plan reads.
+    """
     path = table_path(root, name)
-    if mode == "overwrite" and _reads_path(df, path):
-        raise ValueError(f"refusing to overwrite {path}: the plan reads it")
+    if _reads_path(df, path):
+        raise ValueError(f"refusing to write {path}: the plan reads it")
     df.select([f.name for f in TABLE_SCHEMAS[name].fields] if name in TABLE_SCHEMAS else df.columns) \
-        .write.mode(mode).parquet(path)
+        .write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -74,31 +74,34 @@ def test_staging_create_append_clear(spark, workdir):
     write_staging(stage_hires(None, accepted), workdir)
     write_staging(accepted.select(*scan_staging(spark, workdir).columns), workdir)
     assert scan_staging(spark, workdir).count() == 2 * accepted.count()
-    cleared = clear_staging(spark, workdir)
+    cleared = clear_staging(spark, f"{workdir}/next")
     assert cleared.count() == 0 and cleared.columns == [
         "first_name", "last_name", "team_id", "title_id", "employee_type", "start_date"]
+    assert scan_staging(spark, workdir).count() == 2 * accepted.count()
 
 
-def test_never_overwrites_a_folder_being_read(spark, workdir):
+def test_never_replaces_a_table_or_a_folder_being_read(spark, workdir):
     df = spark.createDataFrame([(1, "a", "b")], "system_id BIGINT, first_name STRING, last_name STRING")
     write_table(df, workdir, "employees")
     again = scan_table(spark, workdir, "employees")
     with pytest.raises(ValueError, match="reads it"):
-        write_table(again, workdir, "employees", mode="overwrite")
+        write_table(again, workdir, "employees")
     with pytest.raises(ValueError, match="reads it"):
         export_report(again, f"{workdir}/employees.parquet")
+    with pytest.raises(Exception):
+        write_table(df, workdir, "employees")
+    assert scan_table(spark, workdir, "employees").count() == 1
 
 
-def test_exports_replace_and_keep_header_when_empty(spark, workdir):
+def test_exports_write_new_sets_and_keep_header_when_empty(spark, workdir):
     root = str(data_dir() / "sf0.001")
-    out = f"{workdir}/exports"
     counts = {r.report: (r.row_count, r.column_count) for r in
-              catalog.refresh_report_exports(spark, root, out_root=out).collect()}
+              catalog.refresh_report_exports(spark, root, out_root=f"{workdir}/first").collect()}
     assert counts["current_snapshot"] == (catalog.current_snapshot(spark, root).count(), 12)
     assert counts["monthly_report"] == (catalog.monthly_report(spark, root).count(), 7)
     empty = catalog.current_snapshot(spark, root).filter(F.lit(False))
-    export_report(empty, f"{out}/current_snapshot")
-    text = "".join(open(p).read() for p in sorted(glob.glob(f"{out}/current_snapshot/*.csv")))
+    export_report(empty, f"{workdir}/second/current_snapshot")
+    text = "".join(open(p).read() for p in sorted(glob.glob(f"{workdir}/second/current_snapshot/*.csv")))
     assert text.strip() == ",".join(empty.columns)
 
 
@@ -107,9 +110,12 @@ def test_monthly_roster_rerun_replaces_only_its_months(spark, workdir):
     roles = scan_table(spark, root, "team_roles")
     out = f"{workdir}/roster"
     full = jobs.monthly_roster_snapshots(spark, roles, out, "2020-01-01", "2020-06-30")
-    before = full.groupBy("dt").count().collect()
-    jobs.monthly_roster_snapshots(spark, roles.filter(F.lit(False)), out, "2020-03-01", "2020-03-31")
-    after = {r.dt: r["count"] for r in spark.read.parquet(out).groupBy("dt").count().collect()}
-    assert len(before) == 6 and len(after) == 6
-    for row in before:
-        assert after[row.dt] == row["count"]
+    before = {r.dt: r["count"] for r in full.groupBy("dt").count().collect()}
+    rerun = roles.filter(F.col("system_id") % 2 == 0)
+    after = jobs.monthly_roster_snapshots(spark, rerun, out, "2020-03-01", "2020-03-31")
+    counts = {r.dt: r["count"] for r in after.groupBy("dt").count().collect()}
+    march = [d for d in before if d.month == 3][0]
+    assert len(before) == 6 and set(counts) == set(before)
+    assert counts[march] == jobs.monthly_roster_snapshots(
+        spark, rerun, f"{workdir}/alone", "2020-03-01", "2020-03-31").count()
+    assert all(counts[d] == before[d] for d in before if d != march)
