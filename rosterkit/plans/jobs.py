@@ -116,7 +116,7 @@ def delete_employees_job(spark: SparkSession, db: Workforce, requests: DataFrame
     return spark.read.parquet(table_path(out_root, "erasure_report"))
 
 
-# Reports reachable by name, as a spreadsheet menu or a view name would ask for them.
+# Reports reachable by name, as a menu entry or a view name asks for them.
 MENU_REPORTS = ("current_snapshot", "former_employees", "monthly_report")
 
 
