@@ -1,8 +1,10 @@
 """Role history in time order and the career events read from it.
 
-All per-person logic shares one window specification, so Spark shuffles the
-roles once by ``system_id`` and sorts each partition once; every later
-operator here is a narrow filter or projection on that result.
+Role numbering and the previous role's values come from one ordered pass per
+person (``operators/sequence.py``): Spark shuffles the roles once by
+``system_id`` and sorts them once, and a person with very many rows is spread
+over many tasks instead.  The event operators are narrow filters and
+projections on that result.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@
 The tree is read only through its child arrays.  Walks are breadth-first
 joins of a frontier against the edge list; each round is checkpointed to the
 shared folder, so the plan does not grow with the depth and a lost executor
-restarts from the last round.  The loop reads one count per round, never rows.
+restarts from the last round.  The loop reads only whether a round came out
+empty, never rows.
 """
 
 from __future__ import annotations

@@ -1,8 +1,7 @@
 """Continuous versions of the write workflows, on Structured Streaming.
 
 Each stream hands every micro-batch to a ``foreachBatch`` writer.  A batch
-writes only into folders named after its epoch, replacing them if the batch
-runs again after a restart, and reads only what earlier epochs wrote.  With
-the query's checkpoint this gives each input row exactly one effect, however
-often the job stops and starts.
+appends its rows stamped with its epoch and attempt, and reads only the
+latest attempts of earlier epochs.  With the query's checkpoint this gives
+each input row exactly one effect, however often the job stops and starts.
 """
