@@ -19,8 +19,8 @@ split AS (
 typed AS (
   SELECT *,
          CASE WHEN len(f) <> 6 THEN 'field_count'
-              WHEN NOT ((f[3] IS NULL OR (regexp_matches(f[3], '^\s*[+-]?[0-9]+\s*$') AND TRY_CAST(trim(f[3]) AS BIGINT) IS NOT NULL))
-                    AND (f[4] IS NULL OR (regexp_matches(f[4], '^\s*[+-]?[0-9]+\s*$') AND TRY_CAST(trim(f[4]) AS BIGINT) IS NOT NULL)))
+              WHEN NOT ((f[3] IS NULL OR f[3] = '' OR (regexp_matches(f[3], '^\s*[+-]?[0-9]+\s*$') AND TRY_CAST(trim(f[3]) AS BIGINT) IS NOT NULL))
+                    AND (f[4] IS NULL OR f[4] = '' OR (regexp_matches(f[4], '^\s*[+-]?[0-9]+\s*$') AND TRY_CAST(trim(f[4]) AS BIGINT) IS NOT NULL)))
               THEN 'bad_integer' END AS reason
   FROM split
 ),
@@ -28,8 +28,8 @@ parsed AS (
   SELECT batch_id, line_no, CASE WHEN reason IS NULL THEN 'ok' ELSE 'rejected' END AS status, reason,
          CASE WHEN reason IS NULL THEN f[1] END AS first_name,
          CASE WHEN reason IS NULL THEN f[2] END AS last_name,
-         CASE WHEN reason IS NULL THEN TRY_CAST(trim(f[3]) AS BIGINT) END AS team_id,
-         CASE WHEN reason IS NULL THEN TRY_CAST(trim(f[4]) AS BIGINT) END AS title_id,
+         CASE WHEN reason IS NULL THEN TRY_CAST(NULLIF(trim(f[3]), '') AS BIGINT) END AS team_id,
+         CASE WHEN reason IS NULL THEN TRY_CAST(NULLIF(trim(f[4]), '') AS BIGINT) END AS title_id,
          CASE WHEN reason IS NULL THEN f[5] END AS employee_type,
          CASE WHEN reason IS NULL THEN f[6] END AS start_date
   FROM typed

@@ -44,10 +44,12 @@ def test_upload_lines(spark):
         (1, 8, "Ed,Po,99999999999999999999,4,,"),
         (1, 1, "﻿Ann,Lee,7,4,Full time,Mon Feb 03 2020\r"),
         (2, 1, ',"",7,,Vendor,""'),
+        (2, 2, 'Fay,Ru,"",4,Full time,'),
     ]
     df = spark.createDataFrame([(b, n, None, t) for b, n, t in lines], HIRE_UPLOADS)
     got = {(r.batch_id, r.line_no): r for r in parse_hire_lines(df).collect()}
-    assert set(got) == {(1, 1), (1, 2), (1, 5), (1, 6), (1, 7), (1, 8), (2, 1)}
+    assert set(got) == {(1, 1), (1, 2), (1, 5), (1, 6), (1, 7), (1, 8), (2, 1), (2, 2)}
+    assert tuple(got[(2, 2)])[2:] == ("ok", None, "Fay", "Ru", None, 4, "Full time", None)
     assert tuple(got[(1, 1)])[2:] == ("ok", None, "Ann", "Lee", 7, 4, "Full time", "Mon Feb 03 2020")
     assert tuple(got[(1, 2)])[2:] == ("ok", None, "Smith, Jr.", 'O"Neil', 12, 5, "Contractor", "n/a")
     assert (got[(1, 5)].status, got[(1, 5)].reason, got[(1, 5)].first_name) == ("rejected", "bad_integer", None)
