@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
+# Answers already found in this process, keyed by the plan's semantic hash.
+_SMALL: dict[tuple[int, int], bool] = {}
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` hinted for broadcast when it holds at most ``limit`` rows.
 
     The check reads at most ``limit + 1`` rows, so it stays cheap even when the
-    table turns out to be large; a large table keeps a shuffled join.
+    table turns out to be large; a large table keeps a shuffled join.  The
+    answer is kept per plan, so a lookup used again is not counted again.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), limit)
+    if key not in _SMALL:
+        _SMALL[key] = df.limit(limit + 1).count() <= limit
+    return F.broadcast(df) if _SMALL[key] else df

@@ -39,16 +39,24 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaDriftError(f"table {name}: stored columns {got} differ from declared {want}")
 
 
-def scan_table(spark: SparkSession, root: str, name: str, *, verify: bool = True) -> DataFrame:
+# Table paths whose stored schema was checked in this process.  Jobs here
+# never rewrite a table in place (new versions go to new folders), so a path
+# checked once stays checked; ``recheck`` forces a fresh look.
+_CHECKED: set[str] = set()
+
+
+def scan_table(spark: SparkSession, root: str, name: str, *, verify: bool = True,
+               recheck: bool = False) -> DataFrame:
     """Read one stored table by name under its declared schema.
 
-    ``verify`` compares the Parquet footer schema with the declared one first;
-    this reads metadata only, never rows.
+    ``verify`` compares the Parquet footer schema with the declared one first
+    (metadata only, never rows), once per path and process unless ``recheck``.
     """
     schema = TABLE_SCHEMAS[name]
     path = table_path(root, name)
-    if verify:
+    if verify and (recheck or path not in _CHECKED):
         check_schema(name, spark.read.parquet(path).schema, schema)
+        _CHECKED.add(path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -62,7 +70,7 @@ def scan_tables_typed(spark: SparkSession, root: str, names: Iterable[str] | Non
                            "change_log", "staged_hires"))
     parts = []
     for name in names:
-        df = scan_table(spark, root, name)
+        df = scan_table(spark, root, name, recheck=True)
         parts.append(
             df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table_name"),
