@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterkit.functions.dates import month_diff
 from rosterkit.operators.dims import small_side
-from rosterkit.operators.sequence import HOT_KEY_ROWS, sequence_within
+from rosterkit.operators.sequence import HOT_KEY_ROWS, ROWS_PER_TASK, sequence_within
 from rosterkit.schema import CONTRACTOR, FORMER, FULL_TIME
 
 EVENT_COLUMNS = ("start_date", "system_id", "title_id", "team_id")
@@ -43,7 +43,8 @@ def person_order() -> Window:
 
 
 def role_history_with_previous(roles: DataFrame, titles: DataFrame,
-                               hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                               hot_rows: int = HOT_KEY_ROWS,
+                               rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Number each person's roles and attach the previous role's title name, team and type.
 
     Rows without a person are left out.  The title join is a left join, so a
@@ -57,7 +58,8 @@ def role_history_with_previous(roles: DataFrame, titles: DataFrame,
                      "employee_type", "start_date", "end_date"))
     return sequence_within(named, "system_id", role_order(),
                            ["title_name", "team_id", "employee_type", "start_date", "end_date"],
-                           number="role_number", hot_rows=hot_rows)
+                           number="role_number", hot_rows=hot_rows,
+                           rows_per_task=rows_per_task)
 
 
 def history_columns(history: DataFrame) -> DataFrame:

@@ -25,10 +25,17 @@ _NO_HOT_KEYS: set[tuple[int, str, int]] = set()
 _ROW_BITS = 33
 
 
+# Rows each range partition of the spread path is sized for.
+ROWS_PER_TASK = 2_000_000
+
+
 def hot_keys(df: DataFrame, key: str, threshold: int) -> DataFrame:
-    """Keys with more than ``threshold`` rows; at most rows/threshold of them, so broadcastable."""
+    """Keys with more than ``threshold`` rows, with their row counts.
+
+    There are at most rows/threshold of them, so the result can be broadcast.
+    """
     return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-            .filter(F.col("_rows") > threshold).select(key))
+            .filter(F.col("_rows") > threshold))
 
 
 def _window_path(df: DataFrame, key: str, order: list[Column], previous: list[str],
@@ -39,9 +46,9 @@ def _window_path(df: DataFrame, key: str, order: list[Column], previous: list[st
 
 
 def _ranged_path(df: DataFrame, key: str, order: list[Column], previous: list[str],
-                 number: str) -> DataFrame:
+                 number: str, partitions: int) -> DataFrame:
     """Numbering and previous values for hot keys without a per-key task."""
-    ranged = (df.repartitionByRange(F.col(key).asc_nulls_first(), *order)
+    ranged = (df.repartitionByRange(partitions, F.col(key).asc_nulls_first(), *order)
               .sortWithinPartitions(F.col(key).asc_nulls_first(), *order)
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = cut_lineage(ranged.select(
@@ -69,7 +76,8 @@ def _ranged_path(df: DataFrame, key: str, order: list[Column], previous: list[st
 
 
 def sequence_within(df: DataFrame, key: str, order: list[Column], previous: list[str],
-                    number: str = "row_number", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                    number: str = "row_number", hot_rows: int = HOT_KEY_ROWS,
+                    rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``df`` with ``number`` (1, 2, ... in ``order`` per key) and ``previous_<c>`` columns.
 
     Ordinary keys take one window pass; keys with more than ``hot_rows`` rows
@@ -83,7 +91,9 @@ def sequence_within(df: DataFrame, key: str, order: list[Column], previous: list
         _NO_HOT_KEYS.add(memo)
     if memo in _NO_HOT_KEYS:
         return _window_path(df, key, order, previous, number)
-    hot = F.broadcast(hot)
+    heavy_rows = int(hot.agg(F.sum("_rows")).first()[0])
+    partitions = max(1, -(-heavy_rows // rows_per_task))
+    hot = F.broadcast(hot.select(key))
     cold = _window_path(df.join(hot, key, "left_anti"), key, order, previous, number)
     heavy = df.join(hot, key, "left_semi")
-    return cold.unionByName(_ranged_path(heavy, key, order, previous, number))
+    return cold.unionByName(_ranged_path(heavy, key, order, previous, number, partitions))

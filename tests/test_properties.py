@@ -25,7 +25,7 @@ names = st.one_of(st.none(), st.text(alphabet="abcAB é林", max_size=3))
 def test_number_in_order_equals_a_global_row_number(spark, rows, parts, offset):
     df = spark.createDataFrame(rows, "a STRING, b BIGINT").repartition(parts)
     order = [F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first()]
-    got = number_in_order(df, order, offset).collect()
+    got = number_in_order(df, order, offset, rows_per_task=parts).collect()
     assert sorted(r.system_id for r in got) == list(range(offset + 1, offset + 1 + len(rows)))
     by_key = {}
     for r in got:
@@ -92,6 +92,21 @@ def test_hot_people_take_the_spread_path_with_the_same_result(spark):
 
     root = str(data_dir() / "odd")
     roles, titles = scan_table(spark, root, "team_roles"), scan_table(spark, root, "titles")
-    spread = history_columns(role_history_with_previous(roles, titles, hot_rows=2))
+    spread = history_columns(role_history_with_previous(roles, titles, hot_rows=2, rows_per_task=500))
     problem = oracle.diff(spread, oracle.duck(root), reference_sql()["role_history_with_previous"])
     assert problem is None, problem
+
+
+def test_one_huge_person_spread_over_many_tasks(spark):
+    from rosterkit.operators.sequence import sequence_within
+
+    rows = [(7 if i % 5 else 8, i % 3, dt.date(2000, 1, 1) + dt.timedelta(days=i)) for i in range(60)]
+    df = spark.createDataFrame(rows, "system_id BIGINT, team_id BIGINT, start_date DATE")
+    order = [F.col("start_date").asc_nulls_first()]
+    spread = sequence_within(df, "system_id", order, ["team_id", "start_date"], number="n",
+                             hot_rows=10, rows_per_task=7)
+    w = Window.partitionBy("system_id").orderBy(*order)
+    plain = df.select("*", F.row_number().over(w).alias("n"),
+                      F.lag("team_id").over(w).alias("previous_team_id"),
+                      F.lag("start_date").over(w).alias("previous_start_date"))
+    assert sorted(map(tuple, spread.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
