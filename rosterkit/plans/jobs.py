@@ -9,6 +9,7 @@ only become visible to callers once every write has succeeded.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,19 @@ HIRED_COLUMNS = ("system_id", "first_name", "last_name", "team_id", "title_id",
                  "start_date", "start_date_raw")
 
 
+def write_all(tables: dict[str, DataFrame], out_root: str) -> None:
+    """Write independent tables under ``out_root`` as concurrent Spark jobs.
+
+    Spark's scheduler runs jobs submitted from several threads side by side,
+    so tables whose writes would each leave executors idle finish together.
+    Any failure is raised after all writes have stopped.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = [pool.submit(write_table, df, out_root, name) for name, df in tables.items()]
+        for future in futures:
+            future.result()
+
+
 def write_workforce(db: Workforce, out_root: str, names=CORE_TABLES) -> Workforce:
     """Write the named tables of ``db`` under ``out_root`` and return them read back.
 
@@ -42,8 +56,7 @@ def write_workforce(db: Workforce, out_root: str, names=CORE_TABLES) -> Workforc
     original location).
     """
     spark = db.employees.sparkSession
-    for name in names:
-        write_table(getattr(db, name), out_root, name)
+    write_all({name: getattr(db, name) for name in names}, out_root)
     return db.replace(**{name: scan_table(spark, out_root, name) for name in names})
 
 
@@ -111,8 +124,8 @@ def delete_employees_job(spark: SparkSession, db: Workforce, requests: DataFrame
                          out_root: str) -> DataFrame:
     """Erase people into new table versions and return the removal report (read back)."""
     kept, report = delete_employees(db, requests)
-    write_table(report, out_root, "erasure_report")
-    write_workforce(kept, out_root, ("employees", "team_roles", "change_log"))
+    write_all({"erasure_report": report, "employees": kept.employees,
+               "team_roles": kept.team_roles, "change_log": kept.change_log}, out_root)
     return spark.read.parquet(table_path(out_root, "erasure_report"))
 
 
