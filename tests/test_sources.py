@@ -121,3 +121,24 @@ def test_monthly_roster_rerun_replaces_only_its_months(spark, workdir):
     assert counts[march] == jobs.monthly_roster_snapshots(
         spark, rerun, f"{workdir}/alone", "2020-03-01", "2020-03-31").count()
     assert all(counts[d] == before[d] for d in before if d != march)
+
+
+def test_create_empty_tables_with_comments(spark, workdir):
+    from rosterkit.sources.tables import create_tables
+
+    create_tables(spark, workdir)
+    for name in ("employees", "titles", "teams_hierarchy", "team_roles", "change_log"):
+        df = scan_table(spark, workdir, name)
+        assert df.count() == 0
+    written = spark.read.parquet(f"{workdir}/team_roles.parquet").schema
+    assert written["end_date"].metadata.get("comment") == "Day after the spell; null while open"
+
+
+def test_reports_by_view_name(spark, sample):
+    from tests.conftest import AS_OF
+
+    jobs.register_report_views(spark, sample, AS_OF)
+    assert spark.sql("SELECT count(*) FROM current_snapshot").first()[0] == 11
+    assert spark.table("monthly_report").count() == 61
+    with pytest.raises(KeyError):
+        jobs.report_by_name(spark, sample, "no_such_report")
