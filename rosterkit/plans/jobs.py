@@ -163,7 +163,8 @@ def refresh_report_exports(spark: SparkSession, db: Workforce, out_root: str,
     for name in names:
         df = report_by_name(spark, db, name, as_of)
         path = export_report(df, f"{out_root.rstrip('/')}/{name}")
-        written = spark.read.option("header", True).csv(path)
+        # Quoted fields may hold line breaks, so the count reads records, not lines.
+        written = spark.read.option("header", True).option("multiLine", True).csv(path)
         counts.append(written.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report"), F.col("row_count").cast("bigint"),
             F.lit(len(df.columns)).cast("bigint").alias("column_count")))
