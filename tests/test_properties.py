@@ -110,3 +110,15 @@ def test_one_huge_person_spread_over_many_tasks(spark):
                       F.lag("team_id").over(w).alias("previous_team_id"),
                       F.lag("start_date").over(w).alias("previous_start_date"))
     assert sorted(map(tuple, spread.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_time_to_promotion_with_every_run_spread(spark):
+    from rosterkit.operators.history import role_history_with_previous, time_to_promotion
+    from rosterkit.plans.reference_sql import reference_sql
+
+    root = str(data_dir() / "odd")
+    history = role_history_with_previous(scan_table(spark, root, "team_roles"),
+                                         scan_table(spark, root, "titles"))
+    spread = time_to_promotion(history, hot_rows=1)
+    problem = oracle.diff(spread, oracle.duck(root), reference_sql()["time_to_promotion"])
+    assert problem is None, problem
