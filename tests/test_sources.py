@@ -34,7 +34,7 @@ def test_schema_drift_fails_naming_the_table(spark, workdir):
 def test_upload_lines(spark):
     # Upload lines made up for the test, including malformed ones.
     lines = [
-        (1, 1, "﻿Ann,Lee,7,4,Full time,Mon Feb 03 2020\r"),
+        (1, 1, "\ufeffAnn,Lee,7,4,Full time,Mon Feb 03 2020\r"),
         (1, 2, '"Smith, Jr.","O""Neil", 12 ,+5,Contractor,n/a'),
         (1, 3, "first_name,last_name,team_id,title_id,employee_type,start_date"),
         (1, 4, "   "),
@@ -42,7 +42,7 @@ def test_upload_lines(spark):
         (1, 6, "Cy,Ng,7,4,Full time"),
         (1, 7, "Di,Ox,7,4,Full time,2020-01-01,extra"),
         (1, 8, "Ed,Po,99999999999999999999,4,,"),
-        (1, 1, "﻿Ann,Lee,7,4,Full time,Mon Feb 03 2020\r"),
+        (1, 1, "\ufeffAnn,Lee,7,4,Full time,Mon Feb 03 2020\r"),
         (2, 1, ',"",7,,Vendor,""'),
         (2, 2, 'Fay,Ru,"",4,Full time,'),
     ]
