@@ -64,3 +64,17 @@ def test_quarantine_splits_every_role_row(spark, workdir):
     faulty = spark.read.parquet(f"{workdir}/team_roles_faulty.parquet")
     assert clean + faulty.count() == count(spark, ROOT, "team_roles")
     assert faulty.filter(F.size("checks") == 0).count() == 0
+
+
+def test_concurrent_writes_raise_when_one_fails(spark, workdir):
+    import pytest
+
+    from rosterkit.plans.jobs import write_all
+
+    people = spark.createDataFrame([(1, "a", None)], "system_id BIGINT, first_name STRING, last_name STRING")
+    write_all({"employees": people}, workdir)
+    titles = spark.createDataFrame([(1, "t")], "title_id BIGINT, title_name STRING")
+    with pytest.raises(Exception):
+        write_all({"titles": titles, "employees": people}, workdir)
+    assert scan_table(spark, workdir, "titles").count() == 1
+    assert scan_table(spark, workdir, "employees").count() == 1
