@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rosterkit.llm import language, likelihood
+from rosterkit.llm import language, likelihood, quality
 
 
 def fold(folds: int) -> Column:
@@ -35,3 +35,9 @@ def document_likelihoods(spark: SparkSession, root: str, vocabulary: str | None
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", (fold(10) == 0).alias("held_out"), "text")
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return likelihood.score_texts(docs, ~F.col("held_out"), path)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang", "source")
+    return quality.judge_quality(docs).drop("text", "lang", "source")
