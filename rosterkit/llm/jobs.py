@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rosterkit.llm import language, likelihood, quality
+from rosterkit.llm import language, likelihood, personal_data, quality
 
 
 def fold(folds: int) -> Column:
@@ -41,3 +41,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document and whether it is kept."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang", "source")
     return quality.judge_quality(docs).drop("text", "lang", "source")
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data found in every document: counts, spans and a digest of the strict patterns' spans."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs)
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    counts = [F.expr(f"cast(size(filter(base_spans, x -> x.kind = '{kind}')) as long) as n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
