@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rosterkit.llm import language, likelihood, personal_data, quality
+from rosterkit.llm import language, likelihood, page_text, personal_data, quality
 
 
 def fold(folds: int) -> Column:
@@ -54,3 +54,10 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     counts = [F.expr(f"cast(size(filter(base_spans, x -> x.kind = '{kind}')) as long) as n_{kind}")
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html")
+    found = page_text.extract_text(pages, page_text.learn_potentials(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
