@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rosterkit.llm import language, likelihood, page_text, personal_data, quality
+from rosterkit.llm import contamination, language, likelihood, near_duplicates, page_text, personal_data, quality, toxicity
 
 
 def fold(folds: int) -> Column:
@@ -61,3 +61,26 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html")
     found = page_text.extract_text(pages, page_text.learn_potentials(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", (fold(4) == 2).alias("held_out"), "text")
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.learn_toxicity(docs.where("not held_out").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).drop("text")
+
+
+def document_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in passages of test items, and a digest of those items."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    found = contamination.find_test_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        "near_items")
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate component of every document, by four-word shingles at 85 % similarity."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs, words=4, percent=85)

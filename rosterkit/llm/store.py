@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, functions as F
 
 from rosterkit.session import scratch_path
 
@@ -15,3 +16,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bit_filter(values: DataFrame, bits: int = 1 << 22) -> np.ndarray:
+    """A packed table of `bits` bits with those of the one column's 64-bit hashes set, by their lowest bits.
+
+    Its size never depends on the data: with more values it only lets more others through.
+    """
+    slots = values.select(F.col(values.columns[0]).bitwiseAND(F.lit(bits - 1)).cast("int").alias("slot")).distinct().toPandas()["slot"]
+    table = np.zeros(bits, dtype=bool)
+    table[slots] = True
+    return np.packbits(table)
