@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rosterkit.llm import contamination, language, likelihood, near_duplicates, page_text, personal_data, quality, toxicity
+from rosterkit.llm import contamination, language, likelihood, near_duplicates, packing, page_text, personal_data, quality, toxicity
 
 
 def fold(folds: int) -> Column:
@@ -84,3 +84,17 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate component of every document, by four-word shingles at 85 % similarity."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return near_duplicates.near_duplicates(docs, words=4, percent=85)
+
+
+#: Permitted sequence lengths; a sequence costs what its length and, a little, its square do.
+SEQUENCE_LENGTHS = {length: length * (1 + length / 65_536) for length in (1024, 2048, 4096, 8192)}
+
+
+def packed_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Training sequences for all documents.
+
+    `vocabulary` is a file of token ranks; by default the byte-level one of 50,000 in TOKENIZER_DIR.
+    """
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack_texts(docs, path, SEQUENCE_LENGTHS)

@@ -138,12 +138,13 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Add `n_shingles` and `component_id` to every row of `docs` (columns doc_id and text among others).
+    """Replace `text` by `n_shingles`, `component_id` and `group_id` in every row of `docs`.
 
     Words are split at white space after A-Z became a-z; a text of fewer than `words` words is one
     shingle, and a null one or one without words has none and links with nothing.  Texts link
     if their sets are at least `percent` % similar by Jaccard; `component_id` is the least doc_id
-    reachable by links.  Sets are compared by 64-bit hashes of the shingles.
+    reachable by links, the row's own among them.  `group_id` names the component where doc_ids are
+    not unique; it is null for a text without words.  Sets are compared by 64-bit hashes.
     """
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -195,7 +196,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                    .where("_n > 1"), "least-ids")
     kept = [c for c in docs.columns if c != "text"]
     return labelled.join(least, F.col("_label") == F.col("_of"), "left").select(
-        *kept, F.col("_set.n").alias("n_shingles"), F.coalesce("_least", "doc_id").alias("component_id"))
+        *kept, F.col("_set.n").alias("n_shingles"), F.coalesce("_least", "doc_id").alias("component_id"), F.col("_label").alias("group_id"))
 
 
 def _link(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
