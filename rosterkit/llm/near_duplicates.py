@@ -7,12 +7,14 @@ differ in at most k = 2R(1 - s)/(1 + s) shingles.  The shingles' domain is cut i
 * Small bands enumerate subsets.  Parts come in groups; in one group at least, two similar sets
   differ in no more than a few parts, so leaving out every choice of that many parts yields an
   equal signature.
-* Large bands have more than k parts, so some part is wholly equal.  Parts with fewer than two
-  shingles say little and are passed over; there are `spare` more parts than needed to make up for
-  it.  The few sets with more such parts than that also sign with these, among themselves.
+* Large bands have more than k parts, so some part is wholly equal.  Empty parts say nothing and
+  are passed over; there are `spare` more parts than needed to make up for it.  The few sets with
+  more empty parts than that also sign with these, among themselves.
 
 Sets that share a signature are compared exactly, but never all with all: first with the least
-set of the signature, then only sets still in different components, with twice as many each time.
+set of the signature, then only sets still in different components, with four times as many each
+time.  A parity sketch of each set, which differs in no more bits than the sets do in shingles,
+settles most chance meetings before any set is read.
 """
 
 from __future__ import annotations
@@ -47,9 +49,12 @@ def band(number: int, least: int, percent: int) -> Band:
     """The band that starts at `least` shingles, for sets at least `percent` % similar."""
     most = max(least, 100 * least // percent)
     differ = 2 * most * (100 - percent) // (100 + percent)
-    if differ >= 20:
-        spare = 6 + differ // 8
-        return Band(number, least, most, differ + 1 + spare, 1, 0, spare)
+    smallest = least * percent // 100
+    for spare in range(2, differ // 2):
+        cells = differ + 1 + spare
+        empty = cells * np.exp(-smallest / cells)
+        if empty + 4 * np.sqrt(empty) <= spare:
+            return Band(number, least, most, cells, 1, 0, spare)
     left_out = min(differ, 3 if differ == 3 else 2)
     return Band(number, least, most, differ // (left_out + 1) + 1, {0: 1, 1: 4, 2: 5, 3: 6}[left_out], left_out, 0)
 
@@ -72,9 +77,9 @@ class Bands:
         return self.all[number]
 
 
-def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def shingle_sets(column: pa.Array, words: int, run_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of texts: the first row, sorted distinct shingle hashes, and where each text's begin and the last ends."""
-    for first, last, data, bounds in text_runs(column):
+    for first, last, data, bounds in text_runs(column, run_bytes):
         data = LOWER[data]
         starts, ends, before = word_spans(data, bounds, NOT_SPACE)
         own = SpanHasher(data)(starts, ends)
@@ -99,42 +104,51 @@ def set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def signatures(shingles: np.ndarray, bands: Bands) -> np.ndarray:
-    """Signatures of one non-empty set."""
-    own, spread = bands.of(len(shingles)), mix(shingles ^ np.uint64(0xABCDEF))
-    found = []
-    for b in (bands[own], bands[own + 1]):
-        cells = b.groups * b.parts
-        cell = ((spread >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32)).astype(np.int64)
-        sums = np.zeros(cells, dtype=np.uint64)
+def signatures(hashes: np.ndarray, bounds: np.ndarray, rows: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of the non-empty sets in `rows`, and the row of each."""
+    sizes = np.diff(bounds)[rows]
+    own = np.array([bands.of(size) for size in sizes.tolist()], dtype=np.int64)
+    found, of = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for number in np.unique(np.concatenate([own, own + 1])).tolist():
+        b, chosen = bands[number], np.flatnonzero((own == number) | (own + 1 == number))
+        n, cells = len(chosen), b.groups * b.parts
+        at = np.repeat(np.arange(n), sizes[chosen])
+        inner = np.arange(len(at)) - np.repeat(np.cumsum(sizes[chosen]) - sizes[chosen], sizes[chosen])
+        shingles = hashes[bounds[rows[chosen]][at] + inner]
+        cell = ((mix(shingles ^ np.uint64(0xABCDEF)) >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32)).astype(np.int64) + at * cells
+        sums = np.zeros(n * cells, dtype=np.uint64)
         np.add.at(sums, cell, shingles)
-        seed = np.uint64(b.number * 1_000_003)
-        if b.left_out:
-            sums = sums.reshape(b.groups, b.parts)
-            kept = [c for c in combinations(range(b.parts), b.parts - b.left_out)]
-            for n, choice in enumerate(kept):
-                each = np.zeros(b.groups, dtype=np.uint64)
-                for part in choice:
-                    each = mix(each + sums[:, part])
-                found.append(mix(each + seed + (np.arange(b.groups) * len(kept) + n).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-        else:
-            signed = mix(sums + seed + np.arange(cells).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            weak = np.bincount(cell, minlength=cells) < 2
-            if not b.spare:
-                weak[:] = False
-            found.append(signed[~weak])
-            if weak.sum() > b.spare:
-                found.append(mix(signed[weak] + np.uint64(1)))
-    return np.concatenate(found).view(np.int64)
+        sums = mix(sums + np.tile(np.arange(cells, dtype=np.uint64), n)).reshape(n, b.groups, b.parts)
+        kept = list(combinations(range(b.parts), b.parts - b.left_out))
+        each = np.stack([sums[:, :, list(choice)].sum(2, dtype=np.uint64) + np.uint64(k) for k, choice in enumerate(kept)], axis=2).reshape(n, -1)
+        each = mix(each + np.arange(each.shape[1], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number * 1_000_003))
+        signs = np.ones(each.shape, dtype=bool)
+        if b.spare:
+            empty = np.bincount(cell, minlength=n * cells).reshape(n, cells) == 0
+            signs = ~empty | (empty.sum(1, keepdims=True) > b.spare)
+            each = np.where(empty, mix(each + np.uint64(1)), each)
+        found.append(each[signs])
+        of.append(np.repeat(rows[chosen], signs.sum(1)))
+    return np.concatenate(found).view(np.int64), np.concatenate(of)
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of 1,024 bits, as 16 numbers."""
+    odd = np.bincount((mix(shingles + np.uint64(9)) & np.uint64(1023)).astype(np.int64), minlength=1024) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids that are similar enough."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where((100 + percent) * both >= percent * (F.size("x") + F.size("y"))).select("a", "b"))
+    def side(name: str, column: str) -> DataFrame:
+        return sets.select(F.col("set_id").alias(name), F.col(column).alias(f"{name}_{column}"), F.size("shingles").alias(f"{name}_n"))
+
+    differ = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    likely = stored(pairs.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b")
+                    .where((100 + percent) * differ <= (100 - percent) * (F.col("a_n") + F.col("b_n"))).select("a", "b"), "likely-pairs")
+    both = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    return (likely.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+            .where((100 + percent) * both >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -158,19 +172,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         bands = Bands(percent)
         for batch in batches:
             done: set[int] = set()
-            for _, hashes, bounds in shingle_sets(batch.column("text"), words):
-                ids, signed = set_ids(hashes, bounds), []
+            for _, hashes, bounds in shingle_sets(batch.column("text"), words, 4 << 20):
+                ids = set_ids(hashes, bounds)
                 rows = [row for row in np.flatnonzero(np.diff(bounds)) if not (ids[row] in done or done.add(ids[row]))]
-                signed = [signatures(hashes[bounds[row]:bounds[row + 1]], bands) for row in rows]
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(signed)), pa.array(np.repeat(ids[rows], [len(s) for s in signed]))], names=["signature", "set_id"])
+                signed, of = signatures(hashes, bounds, np.array(rows, dtype=np.int64), bands)
+                yield pa.RecordBatch.from_arrays([pa.array(signed), pa.array(ids[of])], names=["signature", "set_id"])
 
     texts = docs.select("text")
     by_signature = Window.partitionBy("signature").orderBy("set_id")
     signed = texts.mapInArrow(sign, "signature long, set_id long")
     shared = stored(signed.withColumns({"before": F.lag("set_id").over(by_signature), "after": F.lead("set_id").over(by_signature)})
-                    .where("(before is null and after <> set_id) or before <> set_id").select("signature", "set_id"), "shared-signatures")
+                    .where("before <> set_id or after <> set_id").select("signature", "set_id"), "shared-signatures")
     candidates = shared.select("set_id").distinct()
     wanted = docs.sparkSession.sparkContext.broadcast(bit_filter(candidates, 1 << 24))
 
@@ -183,10 +195,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                 rows = [row for row in np.flatnonzero(likely[ids & ((1 << 24) - 1)] & (np.diff(bounds) > 0))
                         if not (ids[row] in done or done.add(ids[row]))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[rows]), pa.array([hashes[bounds[r]:bounds[r + 1]].view(np.int64) for r in rows], pa.list_(pa.int64()))],
-                    names=["set_id", "shingles"])
+                    [pa.array(ids[rows]), pa.array([sketch(hashes[bounds[r]:bounds[r + 1]]) for r in rows], pa.list_(pa.int64())),
+                     pa.array([hashes[bounds[r]:bounds[r + 1]].view(np.int64) for r in rows], pa.list_(pa.int64()))],
+                    names=["set_id", "sketch", "shingles"])
 
-    sets = stored(texts.mapInArrow(collect, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+    sets = stored(texts.mapInArrow(collect, "set_id long, sketch array<long>, shingles array<long>").dropDuplicates(["set_id"])
                   .join(candidates, "set_id", "left_semi"), "shingle-sets")
     labels = _link(shared, sets, percent)
     described = stored(docs.withColumn("_set", F.arrow_udf(describe, "n long, id long")("text")).drop("text"), "described")
@@ -201,22 +214,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 def _link(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (node, label) of the sets that share signatures and are similar enough."""
-    links = None
-    left, labels = shared, None
-    for turn in count():
-        ranked = left.withColumn("rank", F.row_number().over(Window.partitionBy("signature").orderBy("set_id")))
+    left, links, labels = shared, None, None
+
+    def labelled(rows: DataFrame) -> DataFrame:
         if labels is None:
-            ranked = ranked.withColumn("label", F.col("set_id"))
-        else:
-            ranked = ranked.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-        ranked = stored(ranked, "ranked")
-        first = ranked.where(F.col("rank") <= 2 ** turn).select("signature", F.col("set_id").alias("a"), F.col("label").alias("of"))
-        pairs = (ranked.join(first, "signature").where("set_id > a and label <> of").select("a", F.col("set_id").alias("b")).distinct())
+            return rows.withColumn("label", F.col("set_id"))
+        return rows.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+
+    for turn in count():
+        order = Window.partitionBy("signature").orderBy("set_id")
+        ranked = stored(labelled(left).withColumn("rank", F.row_number().over(order)), "ranked")
+        first = ranked.where(F.col("rank") <= 4 ** turn).select("signature", F.col("set_id").alias("a"), F.col("label").alias("of"))
+        pairs = ranked.join(first, "signature").where("set_id > a and label <> of").select("a", F.col("set_id").alias("b")).distinct()
         similar = stored(_compare(pairs, sets, percent), "links")
-        links = similar if links is None else links.union(similar)
-        labels = connected_components(links)
-        rest = (ranked.where(F.col("rank") > 2 ** turn).select("signature", "set_id")
-                .join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id")))
+        if labels is None or not similar.isEmpty():
+            links = similar if links is None else links.union(similar)
+            labels = connected_components(links)
+        rest = labelled(ranked.where(F.col("rank") > 4 ** turn).select("signature", "set_id"))
         open_ones = rest.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
         left = stored(rest.join(open_ones, "signature", "left_semi").select("signature", "set_id"), "open-signatures")
         if left.isEmpty():
