@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rosterkit.llm import contamination, language, likelihood, near_duplicates, packing, page_text, personal_data, quality, toxicity
+from rosterkit.llm import contamination, language, likelihood, near_duplicates, packing, page_text, personal_data, quality, repeated_text, toxicity
 
 
 def fold(folds: int) -> Column:
@@ -98,3 +98,10 @@ def packed_documents(spark: SparkSession, root: str, vocabulary: str | None = No
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack_texts(docs, path, SEQUENCE_LENGTHS)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses to 50-byte strings of earlier documents, and a digest of the rest."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return repeated_text.remove_repeated_text(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
