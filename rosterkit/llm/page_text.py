@@ -169,7 +169,7 @@ def learn_potentials(pages: DataFrame, sample: int = 2000) -> Potentials:
                     told.append(told[page.parents[node]] or bool(own & NOT_CONTENT))
                     if not told[node]:  # else the name alone explains the label, not the tags below it
                         counts.update((f, labels[node]) for f in own)
-                    counts[f"<{int(labels[page.parents[node]])}", labels[node]] += 1
+                        counts[f"<{int(labels[page.parents[node]])}", labels[node]] += 1
         yield pd.DataFrame([(f, int(y), n) for (f, y), n in counts.items()], columns=["feature", "label", "n"])
 
     picked = rows.where(F.pmod(F.xxhash64("html"), F.lit(1 << 30)) < share * (1 << 30))
@@ -189,13 +189,18 @@ def learn_potentials(pages: DataFrame, sample: int = 2000) -> Potentials:
 
 
 def marginals(page: Page, potentials: Potentials) -> list[float]:
-    """Probability of each element being content, by one pass of messages up the tree and one down."""
+    """Probability of each element being content, by one pass of messages up the tree and one down.
+
+    An element that its name rules out says nothing about what it stands in.
+    """
     n = len(page.parents)
     pair = potentials.pair
     up = [(0.0, potentials.own(page, node)) for node in range(n)]
     sent = [(0.0, 0.0)] * n
     for node in range(n - 1, 0, -1):
         no, yes = up[node]
+        if yes <= no + NEVER / 2:
+            continue
         message = tuple(_log_sum(no + pair[state][0], yes + pair[state][1]) for state in (0, 1))
         sent[node] = message
         parent = page.parents[node]

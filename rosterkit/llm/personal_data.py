@@ -63,7 +63,7 @@ def _spans(rows: DataFrame) -> DataFrame:
             .select("_row", "kind", "match", (F.col("end") - F.length("match")).alias("start"), "end",
                     F.regexp_extract("gap.tail", r"(\S+\s+\S+)\s*$", 1).alias("two"),
                     F.regexp_extract("gap.tail", r"(\S+)\s*$", 1).alias("before"),
-                    F.regexp_extract("after", r"^\s*(\S+)(?=\s)", 1).alias("after")))
+                    F.regexp_extract("after", r"^\s*(\S+)", 1).alias("after")))
 
 
 def _discover(known: DataFrame, tokens: DataFrame, rounds: int, least_known: int, trust: float) -> DataFrame:

@@ -61,7 +61,7 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tup
 
 
 def _power(name: str, base: int, n: int) -> np.ndarray:
-    if len(_powers.get(name, ())) < n:
+    if name not in _powers or len(_powers[name]) < n:
         steps = np.full(max(n, RUN_BYTES + 1), base, dtype=np.uint64)
         steps[0] = 1
         _powers[name] = np.cumprod(steps, dtype=np.uint64)
