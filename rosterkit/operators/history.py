@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterkit.functions.dates import month_diff
-from rosterkit.operators.dims import small_side
 from rosterkit.operators.sequence import HOT_KEY_ROWS, ROWS_PER_TASK, sequence_within
 from rosterkit.schema import CONTRACTOR, FORMER, FULL_TIME
 
@@ -53,7 +52,7 @@ def role_history_with_previous(roles: DataFrame, titles: DataFrame,
     ``hot_rows`` rows, whose rows are spread over many tasks.
     """
     named = (roles.filter(F.col("system_id").isNotNull())
-             .join(small_side(titles.select("title_id", "title_name")), "title_id", "left")
+             .join(titles.select("title_id", "title_name"), "title_id", "left")
              .select("system_id", "team_id", "title_id", "title_name", "employee_id",
                      "employee_type", "start_date", "end_date"))
     return sequence_within(named, "system_id", role_order(),

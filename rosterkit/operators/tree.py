@@ -9,6 +9,8 @@ empty, never rows.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,6 @@ from rosterkit.operators.roles import active_roles
 from rosterkit.schema import LEADER_TITLE_IDS
 from rosterkit.session import cut_lineage
 
-# Bound on walk rounds; a tree deeper than this is reported, not silently cut.
-MAX_DEPTH = 10_000
-
 
 def tree_edges(teams: DataFrame) -> DataFrame:
     """Distinct (team_id, child) pairs from non-null elements, without self-listing."""
@@ -41,7 +40,7 @@ def reachability(edges: DataFrame) -> DataFrame:
                                      F.col("child").alias("descendant"),
                                      F.lit(1).alias("distance")))
     frontier = reach
-    for depth in range(2, MAX_DEPTH):
+    for depth in count(2):
         grown = (frontier.join(step, F.col("descendant") == F.col("_via"))
                  .select("ancestor", F.col("_next").alias("descendant"))
                  .distinct()
@@ -51,7 +50,6 @@ def reachability(edges: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             return reach
         reach = cut_lineage(reach.unionByName(frontier))
-    raise RuntimeError(f"team tree deeper than {MAX_DEPTH} levels")
 
 
 def tree_roots(teams: DataFrame, edges: DataFrame) -> DataFrame:
@@ -73,7 +71,7 @@ def org_tree_paths(teams: DataFrame) -> DataFrame:
         "team_id", F.col("team_id").alias("root_team_id"), F.lit(0).alias("depth"),
         F.array("team_id").alias("path")))
     levels = [level]
-    for depth in range(1, MAX_DEPTH):
+    for depth in count(1):
         level = cut_lineage(
             level.join(edges, F.col("team_id") == F.col("_from"))
             .filter(~F.array_contains("path", F.col("_to")))
@@ -82,8 +80,6 @@ def org_tree_paths(teams: DataFrame) -> DataFrame:
         if level.isEmpty():
             break
         levels.append(level)
-    else:
-        raise RuntimeError(f"team tree deeper than {MAX_DEPTH} levels")
     out = levels[0]
     for more in levels[1:]:
         out = out.unionByName(more)
@@ -138,12 +134,12 @@ def reporting_chain(teams: DataFrame, roles: DataFrame, employees: DataFrame) ->
     """For each working person, the leaders of their team and of every team above it.
 
     ``levels_up`` is 0 for the person's own team and grows towards the roots
-    (shortest route when a team hangs under several parents).  A person is not
-    listed as their own leader.
+    (shortest route when a team hangs under several parents).  A team on a cycle
+    is not listed above itself, nor a person as their own leader.
     """
     working = (active_roles(roles).filter(F.col("system_id").isNotNull())
                .select("system_id", "team_id").distinct())
-    up = reachability(tree_edges(teams)).select(
+    up = reachability(tree_edges(teams)).filter("ancestor <> descendant").select(
         F.col("descendant").alias("team_id"), F.col("ancestor").alias("leader_team_id"),
         F.col("distance").alias("levels_up"))
     own = working.select("team_id").distinct().select(

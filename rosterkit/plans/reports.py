@@ -13,7 +13,6 @@ from rosterkit.functions.dates import as_date, month_diff, month_spine, tenure_y
 from rosterkit.functions.state import state_value, try_date
 from rosterkit.model import Workforce
 from rosterkit.operators.audit import last_change_dates
-from rosterkit.operators.dims import small_side
 from rosterkit.operators.history import career_events, event_counts, role_history_with_previous
 from rosterkit.operators.org import (
     team_edge_rows,
@@ -45,8 +44,8 @@ def current_snapshot(db: Workforce, as_of=DEFAULT_AS_OF) -> DataFrame:
     return (roles
             .join(db.employees.select("system_id", "first_name", "last_name"), "system_id")
             .join(hire_dates(db.team_roles), "system_id")
-            .join(small_side(db.titles.select(
-                "title_id", F.col("title_name").alias("current_title"))), "title_id")
+            .join(db.titles.select(
+                "title_id", F.col("title_name").alias("current_title")), "title_id")
             .join(db.teams_hierarchy.select(
                 "team_id", F.col("team_name").alias("current_team")), "team_id")
             .select(*SNAPSHOT_COLUMNS[:-1], tenure_years(months).alias("tenure_years"))
@@ -95,8 +94,8 @@ def former_employees(db: Workforce) -> DataFrame:
     hits = _latest_state_hits(db.change_log, leavers.select("system_id").distinct())
     teams = db.teams_hierarchy.select(F.col("team_id").cast("string").alias("_id"),
                                       F.col("team_name").alias("_name"))
-    titles = small_side(db.titles.select(F.col("title_id").cast("string").alias("_id"),
-                                         F.col("title_name").alias("_name")))
+    titles = db.titles.select(F.col("title_id").cast("string").alias("_id"),
+                                         F.col("title_name").alias("_name"))
     last_team = _old_state_names(hits, "team_id", teams, "last_team")
     last_title = _old_state_names(hits, "title_id", titles, "last_title")
     months = month_diff(try_date(F.col("last_change_date")), F.col("hire_start_date"))
@@ -145,7 +144,7 @@ def former_employees_latest(db: Workforce) -> DataFrame:
             .join(hire_dates(db.team_roles), "system_id")
             .join(chosen, "system_id")
             .join(team_name, "team_text", "left")
-            .join(small_side(title_name), "title_text", "left")
+            .join(title_name, "title_text", "left")
             .select("system_id", "first_name", "last_name",
                     F.lit(FORMER).alias("employee_type"), "hire_start_date",
                     "last_change_date", "change_type", "last_team", "last_title",

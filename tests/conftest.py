@@ -39,8 +39,9 @@ def workdir():
 
 D = dt.date
 
-# A small company: eleven people, seven titles, ten teams and fifteen role
-# spells, made up for the tests.
+# A small company: the eleven people, seven titles, ten teams and fifteen role
+# spells of the sample data in FIXTURES.md, section 2, which also gives the
+# reports expected for them.
 SAMPLE_PEOPLE = [(1, "Aamna"), (2, "Robin"), (3, "Aron"), (4, "Matt"), (5, "Steve"), (6, "Dinesh"),
                  (7, "Steph"), (8, "Winnie"), (9, "Trevor"), (10, "Harry"), (11, "Monty")]
 SAMPLE_TITLES = [(1, "Vice President"), (2, "Director"), (3, "Manager"), (4, "Developer"),
