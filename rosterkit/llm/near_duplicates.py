@@ -14,7 +14,7 @@ differ in at most k = 2R(1 - s)/(1 + s) shingles.  The shingles' domain is cut i
 Sets that share a signature are compared exactly, but never all with all: first with the least
 set of the signature, then only sets still in different components, with four times as many each
 time.  A parity sketch of each set, which differs in no more bits than the sets do in shingles,
-settles most chance meetings before any set is read.
+settles most chance meetings within the join on signatures, before a pair is written or a set read.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ from rosterkit.llm.components import connected_components
 from rosterkit.llm.store import bit_filter, stored
 from rosterkit.llm.text import LOWER, NOT_SPACE, SpanHasher, mix, text_runs, word_spans
 
+#: Length of a set's parity sketch, a power of two.
+SKETCH_BITS = 1024
+
 
 @dataclass(frozen=True)
 class Band:
@@ -104,11 +107,14 @@ def set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def signatures(hashes: np.ndarray, bounds: np.ndarray, rows: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of the non-empty sets in `rows`, and the row of each."""
+def signatures(hashes: np.ndarray, bounds: np.ndarray, rows: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of the non-empty sets in `rows`, the row of each, and how many its set can do without.
+
+    That number is n for signatures in the set's own band and -1 - n for those in the next.
+    """
     sizes = np.diff(bounds)[rows]
     own = np.array([bands.of(size) for size in sizes.tolist()], dtype=np.int64)
-    found, of = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    found, of, extra = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
     for number in np.unique(np.concatenate([own, own + 1])).tolist():
         b, chosen = bands[number], np.flatnonzero((own == number) | (own + 1 == number))
         n, cells = len(chosen), b.groups * b.parts
@@ -122,33 +128,32 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, rows: np.ndarray, bands:
         kept = list(combinations(range(b.parts), b.parts - b.left_out))
         each = np.stack([sums[:, :, list(choice)].sum(2, dtype=np.uint64) + np.uint64(k) for k, choice in enumerate(kept)], axis=2).reshape(n, -1)
         each = mix(each + np.arange(each.shape[1], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number * 1_000_003))
-        signs = np.ones(each.shape, dtype=bool)
+        signs, spare = np.ones(each.shape, dtype=bool), np.zeros(n, dtype=np.int32)
         if b.spare:
             empty = np.bincount(cell, minlength=n * cells).reshape(n, cells) == 0
+            spare = np.maximum(b.spare - empty.sum(1), 0).astype(np.int32)
             signs = ~empty | (empty.sum(1, keepdims=True) > b.spare)
             each = np.where(empty, mix(each + np.uint64(1)), each)
         found.append(each[signs])
         of.append(np.repeat(rows[chosen], signs.sum(1)))
-    return np.concatenate(found).view(np.int64), np.concatenate(of)
+        extra.append(np.repeat(np.where(own[chosen] == number, spare, -1 - spare), signs.sum(1)))
+    return np.concatenate(found).view(np.int64), np.concatenate(of), np.concatenate(extra)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles falls on each of 1,024 bits, as 16 numbers."""
-    odd = np.bincount((mix(shingles + np.uint64(9)) & np.uint64(1023)).astype(np.int64), minlength=1024) & 1
+    """Whether an odd number of shingles falls on each of `SKETCH_BITS` bits, as 64-bit numbers."""
+    odd = np.bincount((mix(shingles + np.uint64(9)) & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids that are similar enough."""
-    def side(name: str, column: str) -> DataFrame:
-        return sets.select(F.col("set_id").alias(name), F.col(column).alias(f"{name}_{column}"), F.size("shingles").alias(f"{name}_n"))
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
 
-    differ = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-    likely = stored(pairs.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b")
-                    .where((100 + percent) * differ <= (100 - percent) * (F.col("a_n") + F.col("b_n"))).select("a", "b"), "likely-pairs")
     both = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return (likely.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
-            .where((100 + percent) * both >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where((100 + percent) * both >= percent * (F.size("a_shingles") + F.size("b_shingles"))).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -175,14 +180,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             for _, hashes, bounds in shingle_sets(batch.column("text"), words, 4 << 20):
                 ids = set_ids(hashes, bounds)
                 rows = [row for row in np.flatnonzero(np.diff(bounds)) if not (ids[row] in done or done.add(ids[row]))]
-                signed, of = signatures(hashes, bounds, np.array(rows, dtype=np.int64), bands)
-                yield pa.RecordBatch.from_arrays([pa.array(signed), pa.array(ids[of])], names=["signature", "set_id"])
+                signed, of, extra = signatures(hashes, bounds, np.array(rows, dtype=np.int64), bands)
+                yield pa.RecordBatch.from_arrays([pa.array(signed), pa.array(ids[of]), pa.array(extra)], names=["signature", "set_id", "extra"])
 
     texts = docs.select("text")
-    by_signature = Window.partitionBy("signature").orderBy("set_id")
-    signed = texts.mapInArrow(sign, "signature long, set_id long")
-    shared = stored(signed.withColumns({"before": F.lag("set_id").over(by_signature), "after": F.lead("set_id").over(by_signature)})
-                    .where("before <> set_id or after <> set_id").select("signature", "set_id"), "shared-signatures")
+    signed = texts.mapInArrow(sign, "signature long, set_id long, extra int")
+    shared = stored(_rarest(signed), "shared-signatures")
     candidates = shared.select("set_id").distinct()
     wanted = docs.sparkSession.sparkContext.broadcast(bit_filter(candidates, 1 << 24))
 
@@ -212,6 +215,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         *kept, F.col("_set.n").alias("n_shingles"), F.coalesce("_least", "doc_id").alias("component_id"), F.col("_label").alias("group_id"))
 
 
+def _rarest(signed: DataFrame) -> DataFrame:
+    """Signatures of several sets, without the most widely shared ones that a set can do without."""
+    whole = Window.partitionBy("signature")
+    shared = (signed.withColumns({"before": F.lag("set_id").over(whole.orderBy("set_id")), "low": F.min("set_id").over(whole),
+                                  "high": F.max("set_id").over(whole), "holders": F.count("*").over(whole)})
+              .where("low <> high and (before is null or before <> set_id)"))
+    by_set = Window.partitionBy("set_id", "extra").orderBy(F.desc("holders"), "signature")
+    return (shared.withColumn("place", F.row_number().over(by_set))
+            .where("place > if(extra < 0, -1 - extra, extra)").select("signature", "set_id"))
+
+
 def _link(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (node, label) of the sets that share signatures and are similar enough."""
     left, links, labels = shared, None, None
@@ -221,12 +235,17 @@ def _link(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             return rows.withColumn("label", F.col("set_id"))
         return rows.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
 
+    sketches = sets.select("set_id", "sketch", F.size("shingles").alias("n"))
+    differ = sum(F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("a_sketch", F.lit(k)))) for k in range(SKETCH_BITS // 64))
     for turn in count():
         order = Window.partitionBy("signature").orderBy("set_id")
         ranked = stored(labelled(left).withColumn("rank", F.row_number().over(order)), "ranked")
-        first = ranked.where(F.col("rank") <= 4 ** turn).select("signature", F.col("set_id").alias("a"), F.col("label").alias("of"))
-        pairs = ranked.join(first, "signature").where("set_id > a and label <> of").select("a", F.col("set_id").alias("b")).distinct()
-        similar = stored(_compare(pairs, sets, percent), "links")
+        sketched = ranked.join(sketches, "set_id")
+        first = sketched.where(F.col("rank") <= 4 ** turn).select(
+            "signature", F.col("set_id").alias("a"), F.col("label").alias("of"), F.col("sketch").alias("a_sketch"), F.col("n").alias("a_n"))
+        likely = (F.col("set_id") > F.col("a")) & (F.col("label") != F.col("of")) & ((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("a_n")))
+        pairs = stored(sketched.join(first, "signature").where(likely).select("a", F.col("set_id").alias("b")).distinct(), "likely-pairs")
+        similar = stored(_similar(pairs, sets, percent), "links")
         if labels is None or not similar.isEmpty():
             links = similar if links is None else links.union(similar)
             labels = connected_components(links)
