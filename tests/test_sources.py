@@ -58,6 +58,17 @@ def test_upload_lines(spark):
     assert tuple(got[(2, 1)])[2:] == ("ok", None, None, "", 7, None, "Vendor", "")
 
 
+def test_upload_lines_with_odd_quotes(spark):
+    # Upload lines made up for the test.
+    long = "y" * 100_000
+    lines = [f'"{long}",Lee,7,4,Vendor,x', '"' + '""' * 50_000 + '",Lee,7,4,Vendor,x', '"Ann"xyz,Lee,7,4,Vendor,x',
+             '"Ann,Lee,7,4,Vendor,x', 'Ann,Lee,7,4,Vendor,"x,y', "Ann,Lee,7,4,Vendor,x\r\r"]
+    df = spark.createDataFrame([(1, n, None, line) for n, line in enumerate(lines)], HIRE_UPLOADS)
+    got = {r.line_no: (r.reason, r.first_name, r.start_date) for r in parse_hire_lines(df).collect()}
+    assert got == {0: (None, long, "x"), 1: (None, '"' * 50_000, "x"), 2: (None, '"Ann"xyz', "x"),
+                   3: ("field_count", None, None), 4: (None, "Ann", "x,y"), 5: (None, "Ann", "x\r")}
+
+
 def test_hire_csv_files(spark, workdir):
     # A hire file made up for the test.
     path = f"{workdir}/hires.csv"
