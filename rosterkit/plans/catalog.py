@@ -344,9 +344,9 @@ def validate_role_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes.validate_role_changes(_t(spark, root, "role_changes"), _t(spark, root, "team_roles"))
 
 
-def capture_old_state(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def capture_clear_old_state(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Before-images of the requested people; people with several open roles are set aside."""
-    out_root = out_root or scratch_path(spark, "capture_old_state")
+    out_root = out_root or scratch_path(spark, "capture_clear_old_state")
     reqs = _applicable_requests(spark, root, out_root)
     return changes.capture_old_state(reqs, _t(spark, root, "team_roles"))
 
@@ -375,19 +375,19 @@ def _applicable_requests(spark: SparkSession, root: str, out_root: str) -> DataF
     return reqs.join(blocked, "system_id", "left_anti")
 
 
-def apply_role_changes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                       carry_badge: bool = False, out_root: str | None = None) -> DataFrame:
+def apply_clear_role_changes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                             carry_badge: bool = False, out_root: str | None = None) -> DataFrame:
     """Role history after applying the change requests (ambiguous people set aside)."""
-    out_root = out_root or scratch_path(spark, "apply_role_changes")
+    out_root = out_root or scratch_path(spark, "apply_clear_role_changes")
     db = load_workforce(spark, root)
     reqs = _applicable_requests(spark, root, out_root)
     return jobs.apply_changes_job(db, reqs, out_root, as_of, carry_badge).team_roles
 
 
-def apply_role_changes_carry_badge(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                                   out_root: str | None = None) -> DataFrame:
-    """As apply_role_changes, carrying each person's badge into the new roles."""
-    return apply_role_changes(spark, root, as_of, carry_badge=True, out_root=out_root)
+def apply_clear_role_changes_carry_badge(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                                         out_root: str | None = None) -> DataFrame:
+    """As apply_clear_role_changes, carrying each person's badge into the new roles."""
+    return apply_clear_role_changes(spark, root, as_of, carry_badge=True, out_root=out_root)
 
 
 def delete_employees(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
