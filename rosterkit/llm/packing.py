@@ -88,36 +88,47 @@ def pack(sizes: np.ndarray, lengths: dict[int, float]) -> tuple[np.ndarray, np.n
 
 
 def pack_texts(docs: DataFrame, vocabulary: str, lengths: dict[int, float], pieces_together: int = 50_000) -> DataFrame:
-    """Where every token of every text goes.
-
-    One row for each piece of a text: the input's columns without `text`, `n_tokens` of the text,
-    `first_token` and `piece_tokens`, and the sequence's name, its length and the piece's offset in
-    it.  Texts longer than the longest of `lengths` (permitted length: cost) are cut into pieces of
-    that length and a rest.  A text without tokens, also a null one, has one row without a sequence.
+    """Every token of every text and where it goes.
+
+    One row for each piece of a text: the input's columns without `text`, `text_number`, which only
+    the pieces of one input row share, `n_tokens` of the text, `first_token`, `piece_tokens` and the
+    token ids, `tokens`, and the sequence's name, its length and the piece's offset in it.  The
+    `tokens` of a sequence's pieces, one after another by `offset`, are the sequence's contents.
+    Texts longer than the longest of `lengths` (permitted length: cost) are cut into pieces of that
+    length and a rest.  A text without tokens, also a null one, has one row without a sequence.
     Pieces are packed in random groups of about `pieces_together`.  `vocabulary` is a file of token
     ranks on the driver.
     """
     longest = max(lengths)
     encoding = docs.sparkSession.sparkContext.broadcast(load_encoding(vocabulary)._mergeable_ranks)
 
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=encoding.value, special_tokens={}).encode_ordinary
         for batch in batches:
-            yield pa.array([len(encode(text.as_py() or "")) for text in batch], pa.int64())
-
-    counted = stored(docs.withColumn("n_tokens", F.arrow_udf(count, "long")("text")).drop("text")
-                     .withColumn("_row", F.monotonically_increasing_id()), "token-counts")
-    pieces = counted.where("n_tokens > 0").select("_row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(longest).cast("long"))).alias("first_token"),
-                                                  "n_tokens").withColumn("piece_tokens", F.least(F.lit(longest), F.col("n_tokens") - F.col("first_token")))
-    groups = max(1, pieces.count() // pieces_together)
-    grouped = pieces.drop("n_tokens").withColumn("_group", F.pmod(F.xxhash64("_row", "first_token"), F.lit(groups)))
+            texts = [np.array(encode(text.as_py() or ""), np.int32) for text in batch]
+            pieces = [text[first:first + longest] for text in texts for first in range(0, len(text), longest)]
+            of_text = np.cumsum([0, *(-(-len(text) // longest) for text in texts)])
+            of_piece = np.cumsum([0, *map(len, pieces)])
+            tokens = pa.array(np.concatenate([np.zeros(0, np.int32), *pieces]))
+            yield pa.ListArray.from_arrays(pa.array(of_text, pa.int32()), pa.ListArray.from_arrays(pa.array(of_piece, pa.int32()), tokens))
+
+    encoded = docs.withColumn("_pieces", F.arrow_udf(cut, "array<array<int>>")("text")).drop("text").withColumn("text_number", F.monotonically_increasing_id())
+    total = F.aggregate("_pieces", F.lit(0).cast("long"), lambda n, piece: n + F.size(piece))
+    pieces = stored(encoded.withColumn("n_tokens", total).select("*", F.posexplode_outer("_pieces").alias("_place", "tokens")).drop("_pieces")
+                    .withColumn("first_token", F.col("_place").cast("long") * longest).withColumn("piece_tokens", F.when(F.col("tokens").isNotNull(), F.size("tokens")).cast("long"))
+                    .drop("_place"), "token-pieces")
+    sizes = pieces.where("n_tokens > 0").select("text_number", "first_token", "piece_tokens")
+    groups = max(1, sizes.count() // pieces_together)
+    grouped = sizes.withColumn("_group", F.pmod(F.xxhash64("text_number", "first_token"), F.lit(groups)))
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["piece_tokens", "_row", "first_token"], ascending=[False, True, True])
+        group = group.sort_values(["piece_tokens", "text_number", "first_token"], ascending=[False, True, True])
         number, offset, length = pack(group["piece_tokens"].to_numpy(), lengths)
         names = [f"{group['_group'].iloc[0]}-{n}" for n in number]
-        return group.assign(sequence=names, sequence_length=length, offset=offset).drop(columns="_group")
+        return group.assign(sequence=names, sequence_length=length, offset=offset).drop(columns=["_group", "piece_tokens"])
 
     packed = grouped.groupBy("_group").applyInPandas(
-        place, "_row long, first_token long, piece_tokens long, sequence string, sequence_length long, offset long")
-    return counted.join(packed, "_row", "left").drop("_row")
+        place, "text_number long, first_token long, sequence string, sequence_length long, offset long")
+    at = ["text_number", "first_token"]
+    return pieces.join(packed, at, "left").select(
+        *[c for c in docs.columns if c != "text"], "text_number", "n_tokens", "first_token", "piece_tokens", "tokens", "sequence", "sequence_length", "offset")
