@@ -21,7 +21,8 @@ PATTERNS = {
     "ip": r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "token": r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+",
+    # Neighbouring groups of digits, such as (030) 555 1234, are one token.
+    "token": r"(?<!\S)[^\s0-9@]*+(?:[0-9]{1,8}+\)?(?:[\x20/-]\(?[0-9]{1,8}+\)?){1,7}(?=[.,;:!?)]*+(?:\s|$))|[0-9@]\S*+)",
 }
 #: A text without a match of this cannot hold an identifier of the kind.
 NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][0-9 -]{11}", "phone": r"\+[0-9]", "token": "[0-9@]"}
@@ -33,7 +34,7 @@ def _pieces(text: Column, kind: str) -> Column:
     matches = F.when(may, F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)))
     gaps = F.when(F.size(matches) > 0, F.split(text, PATTERNS[kind], -1))
     around = F.transform(gaps, lambda gap: F.struct(
-        F.length(gap).alias("size"), F.lower(F.right(gap, F.lit(60))).alias("tail"), F.lower(F.left(gap, F.lit(30))).alias("head")))
+        F.length(gap).alias("size"), F.lower(F.right(gap, F.lit(60))).alias("tail"), F.lower(F.left(gap, F.lit(60))).alias("head")))
     return F.struct(F.lit(kind).alias("kind"), F.arrays_zip(matches.alias("match"), around.alias("gap")).alias("pieces"))
 
 
@@ -52,28 +53,37 @@ def _valid() -> Column:
 
 
 def _spans(rows: DataFrame) -> DataFrame:
-    """All matches with start, end (code points from 0, end exclusive), and the words before and after."""
+    """All matches with start, end (code points from 0, end exclusive), and the words before and after.
+
+    Matches with no word between them share the words around them all.
+    """
     pieces = (rows.select("_row", F.explode("_found").alias("f"))
               .select("_row", "f.kind", F.posexplode("f.pieces").alias("place", "piece"))
               .select("_row", "kind", "place", "piece.match", "piece.gap"))
     order = Window.partitionBy("_row", "kind").orderBy("place")
+    back = Window.partitionBy("_row", "kind").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
     end = F.sum(F.col("gap.size") + F.coalesce(F.length("match"), F.lit(0))).over(order)
-    return (pieces.withColumn("end", end.cast("int")).withColumn("after", F.lead("gap.head").over(order))
+    worded = (F.col("gap.size") > 60) | F.col("gap.tail").rlike(r"[\p{L}\p{N}]")
+    return (pieces.withColumn("end", end.cast("int"))
+            .withColumn("ahead", F.last(F.when(worded, F.col("gap.tail")), ignorenulls=True).over(order))
+            .withColumn("behind", F.last(F.when(worded, F.col("gap.head")), ignorenulls=True).over(back))
             .where("match is not null")
             .select("_row", "kind", "match", (F.col("end") - F.length("match")).alias("start"), "end",
-                    F.regexp_extract("gap.tail", r"(\S+\s+\S+)\s*$", 1).alias("two"),
-                    F.regexp_extract("gap.tail", r"(\S+)\s*$", 1).alias("before"),
-                    F.regexp_extract("after", r"^\s*(\S+)", 1).alias("after")))
+                    F.regexp_extract("ahead", r"(\S+\s+\S+)\s*$", 1).alias("two"),
+                    F.regexp_extract("ahead", r"(\S+)\s*$", 1).alias("before"),
+                    F.regexp_extract("behind", r"^\s*(\S+)", 1).alias("after"),
+                    F.regexp_extract("behind", r"^\s*(\S+\s+\S+)", 1).alias("next_two")))
 
 
 def _discover(known: DataFrame, tokens: DataFrame, rounds: int, least_known: int, trust: float) -> DataFrame:
     """Tokens that trusted patterns give a kind, one row for each token and kind."""
 
     def instances(frame: DataFrame) -> DataFrame:
-        """Distinct pairs of a lexical pattern and an identifier in it."""
-        contexts = F.array(F.concat(F.lit("two words before: "), "two"), F.concat_ws(" _ ", "before", "after"))
-        usable = F.when((F.col("two") != "") & (F.col("after") != ""), contexts)
-        return frame.select("kind", "match", F.explode(usable).alias("pattern")).distinct()
+        """Distinct pairs of a lexical pattern and an identifier in it; each pattern needs its own words only."""
+        contexts = F.array(F.when(F.col("two") != "", F.concat(F.lit("two words before: "), "two")),
+                           F.when((F.col("before") != "") & (F.col("after") != ""), F.concat_ws(" _ ", "before", "after")),
+                           F.when(F.col("next_two") != "", F.concat(F.lit("two words after: "), "next_two")))
+        return frame.select("kind", "match", F.explode(contexts).alias("pattern")).where("pattern is not null").distinct()
 
     seeds = stored(instances(known), "identifier-seeds")
     others = stored(instances(tokens).drop("kind"), "identifier-tokens")
