@@ -75,8 +75,11 @@ def _spans(rows: DataFrame) -> DataFrame:
                     F.regexp_extract("behind", r"^\s*(\S+\s+\S+)", 1).alias("next_two")))
 
 
-def _discover(known: DataFrame, tokens: DataFrame, rounds: int, least_known: int, trust: float) -> DataFrame:
-    """Tokens that trusted patterns give a kind, one row for each token and kind."""
+def _discover(known: DataFrame, tokens: DataFrame, least_known: int, trust: float) -> DataFrame:
+    """Tokens that trusted patterns give a kind, one row for each token and kind.
+
+    What is found only ever grows, so it is complete once a round adds nothing.
+    """
 
     def instances(frame: DataFrame) -> DataFrame:
         """Distinct pairs of a lexical pattern and an identifier in it; each pattern needs its own words only."""
@@ -87,17 +90,19 @@ def _discover(known: DataFrame, tokens: DataFrame, rounds: int, least_known: int
 
     seeds = stored(instances(known), "identifier-seeds")
     others = stored(instances(tokens).drop("kind"), "identifier-tokens")
-    found = seeds.select("kind", "match").limit(0)
-    for _ in range(rounds):
+    every = stored(seeds.select("match", "pattern").union(others.select("match", "pattern")).distinct().groupBy("pattern").agg(F.count("*").alias("all")), "pattern-sizes")
+    found, size, grown = seeds.select("kind", "match").limit(0), 0, True
+    while grown:
         learned = seeds.unionByName(others.join(found, "match").select("kind", "match", "pattern")).distinct()
         support = learned.groupBy("pattern", "kind").agg(F.count("*").alias("known")).where(F.col("known") >= least_known)
-        every = seeds.select("match", "pattern").union(others.select("match", "pattern")).distinct().groupBy("pattern").agg(F.count("*").alias("all"))
         trusted = support.join(every, "pattern").where(F.col("known") >= trust * F.col("all")).select("pattern", "kind")
         found = stored(others.join(trusted, "pattern").select("kind", "match").distinct(), "identifiers")
+        before, size = size, found.count()
+        grown = size > before
     return found
 
 
-def find_personal_data(docs: DataFrame, rounds: int = 3, least_known: int = 5, trust: float = 0.5) -> DataFrame:
+def find_personal_data(docs: DataFrame, least_known: int = 5, trust: float = 0.5) -> DataFrame:
     """Add `base_spans` and `spans` to every row: arrays of (kind, start, end), by kind and start.
 
     Positions count code points from 0, the end is exclusive.  `base_spans` are the strict
@@ -117,7 +122,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least_known: int = 5, t
             .join(known.select("_row", F.col("start").alias("s"), F.col("end").alias("e")).alias("k"),
                   F.expr("t._row = k._row and t.start < k.e and k.s < t.end"), "left_anti"))
     tokens = stored(free, "text-tokens")
-    kinds = _discover(known, tokens, rounds, least_known, trust).groupBy("match").agg(F.min("kind").alias("kind"))
+    kinds = _discover(known, tokens, least_known, trust).groupBy("match").agg(F.min("kind").alias("kind"))
     added = tokens.drop("kind").join(kinds, "match")
     listed = F.struct(F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("place"), "start", "end", "kind", "base")
     lists = (known.withColumn("base", F.lit(True)).unionByName(added.withColumn("base", F.lit(False)))
