@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rosterkit.llm import contamination, language, likelihood, near_duplicates, packing, page_text, personal_data, quality, repeated_text, toxicity
+from rosterkit.llm import byte_pairs, contamination, language, likelihood, near_duplicates, packing, page_text, personal_data, quality, repeated_text, toxicity
 
 
 def fold(folds: int) -> Column:
@@ -110,3 +110,15 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return repeated_text.remove_repeated_text(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Number of tokens of every document, and digests of its token ids and of the bytes they decode to.
+
+    `vocabulary` is a file of token ranks; by default the byte-level one of 50,000 in TOKENIZER_DIR.
+    """
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, path), path)
+    return encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                          F.sha2(byte_pairs.token_bytes("tokens"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -21,9 +21,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def bit_filter(values: DataFrame, bits: int = 1 << 22) -> np.ndarray:
     """A packed table of `bits` bits with those of the one column's 64-bit hashes set, by their lowest bits.
 
-    Its size never depends on the data: with more values it only lets more others through.
+    Executors set the bits; its size never depends on the data: with more values it only lets more
+    others through.
     """
-    slots = values.select(F.col(values.columns[0]).bitwiseAND(F.lit(bits - 1)).cast("int").alias("slot")).distinct().toPandas()["slot"]
-    table = np.zeros(bits, dtype=bool)
-    table[slots] = True
-    return np.packbits(table)
+    slot = F.col(values.columns[0]).bitwiseAND(F.lit(bits - 1))
+    parts = (values.where(F.col(values.columns[0]).isNotNull())
+             .groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit((1 << 15) - 1))).alias("set")))
+    table = np.zeros((max(1, bits >> 15), 1 << 15), dtype=bool)
+    for row in parts.toLocalIterator():
+        table[row["part"]] = np.unpackbits(np.frombuffer(row["set"], np.uint8), bitorder="little")
+    return np.packbits(table.ravel()[:bits])
