@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rosterkit.llm import byte_pairs, contamination, language, likelihood, near_duplicates, packing, page_text, personal_data, quality, repeated_text, toxicity
+from rosterkit.llm import byte_pairs, contamination, language, likelihood, near_duplicates, packing, page_text, personal_data, quality, repeated_text, search, toxicity
 
 
 def fold(folds: int) -> Column:
@@ -122,3 +122,9 @@ def encoded_documents(spark: SparkSession, root: str, vocabulary: str | None = N
     encoded = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, path), path)
     return encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
                           F.sha2(byte_pairs.token_bytes("tokens"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_for_test_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each test item's terms best, to see what training data says about it."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return search.search(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
