@@ -141,7 +141,8 @@ def search(docs: DataFrame, queries: DataFrame, top: int = 10, terms_together: i
                      .join(used, "term", "left_semi").select("term", weight.alias("weight")), "term-weights")
     blocks = -(-(asked.agg(F.sum(F.size("terms"))).first()[0] or 0) // terms_together)
     blocked = asked.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(max(1, blocks))))
-    found = [_best(index, blocked.where(F.col("block") == block), weights, documents, length, top) for block in range(blocks)]
+    found = [_best(index, blocked.where(F.col("block") == row["block"]), weights, documents, length, top)
+             for row in blocked.select("block").distinct().collect()]
     best = found[0] if found else asked.select("query", F.col("query").alias("doc_id"), F.col("query").alias("score")).limit(0)
     for more in found[1:]:
         best = best.union(more)
