@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rosterkit.llm import byte_pairs, contamination, language, likelihood, near_duplicates, packing, page_text, personal_data, quality, repeated_text, search, toxicity
+from rosterkit.llm import byte_pairs, collocations, contamination, language, likelihood, near_duplicates, packing, page_text, personal_data, quality, repeated_text, search, toxicity
 
 
 def fold(folds: int) -> Column:
@@ -128,3 +128,8 @@ def documents_for_test_items(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match each test item's terms best, to see what training data says about it."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return search.search(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language of the documents."""
+    return collocations.find_collocations(spark.read.parquet(f"{root}/documents.parquet").select("text", "lang"))
