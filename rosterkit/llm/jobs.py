@@ -119,9 +119,9 @@ def encoded_documents(spark: SparkSession, root: str, vocabulary: str | None = N
     """
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, path), path)
-    return encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-                          F.sha2(byte_pairs.token_bytes("tokens"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = byte_pairs.encode_texts(docs, path)
+    return encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(byte_pairs.token_bytes("tokens"), 256).alias("ids_sha256"),
+                          F.sha2(byte_pairs.decoder(spark, path)("tokens"), 256).alias("decoded_sha256"))
 
 
 def documents_for_test_items(spark: SparkSession, root: str) -> DataFrame:

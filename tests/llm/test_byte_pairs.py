@@ -55,25 +55,25 @@ def test_encoder_merges_like_a_plain_loop(ranks):
     for length in (1, 5, 40, 300):
         for _ in range(100):
             text = "".join(rng.choices("abcdé 1!\n", weights=[9, 9, 9, 9, 3, 2, 1, 1, 1], k=length))
-            assert encoder.encode(text).tolist() == plain(text, ranks)
+            assert [ids.tolist() for ids in encoder.encode([text, text[1:]])] == [plain(text, ranks), plain(text[1:], ranks)]
 
 
 def test_very_long_parts(ranks):
     encoder = byte_pairs.Encoder(ranks)
     spelled = {rank: token for token, rank in ranks.items()}
     for text in ("ab" * 200_000, " " * 1_100_000 + "a", "\n" * 300_000):
-        assert b"".join(map(spelled.__getitem__, encoder.encode(text).tolist())) == text.encode()
+        assert b"".join(map(spelled.__getitem__, encoder.encode([text])[0].tolist())) == text.encode()
 
 
 def test_round_trip_with_odd_rows(spark, ranks, vocabulary):
     texts = [None, "", " ", "ab cd", "ab cd", "dé" * 50, "語 \U0001f600 \x00"]
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], "doc_id long, text string, tokens string, decoded string")
-    rows = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, vocabulary), vocabulary)
+    rows = byte_pairs.encode_texts(docs, vocabulary).withColumn("decoded", byte_pairs.decoder(spark, vocabulary)("tokens"))
     assert rows.columns == docs.columns
     found = rows.withColumn("file", byte_pairs.token_bytes("tokens")).orderBy("doc_id").collect()
     for row, text in zip(found, texts, strict=True):
         expected = plain(text or "", ranks)
         assert row["tokens"] == expected and row["decoded"] == (text or "").encode()
         assert row["file"] == b"".join(token.to_bytes(4, "little") for token in expected)
-    assert byte_pairs.decode_tokens(docs.select(F.lit(None).cast("array<int>").alias("tokens")), vocabulary).first()["decoded"] == b""
+    assert docs.select(byte_pairs.decoder(spark, vocabulary)(F.lit(None).cast("array<int>"))).first()[0] == b""
     assert byte_pairs.encode_texts(docs.limit(0), vocabulary).count() == 0
