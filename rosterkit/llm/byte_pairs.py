@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 #: How the authors of the byte-level vocabularies split text before merging bytes.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: Pairs of one bucket that are looked at together where one merge can call for another of lower rank.
+TOGETHER = 4096
 #: Ranks that one word of the lower bitmap stands for.
 WORD = 256
 #: Characters of whole texts that are split before their new parts are merged together.
-RUN_CHARACTERS = 8_000_000
+RUN_CHARACTERS = 3_000_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -36,14 +38,13 @@ class RankQueue:
     """Positions of pairs in buckets by the rank of their merge."""
 
     def __init__(self, ranks: np.ndarray):
-        self.order = np.argsort(ranks, kind="stable")
-        found, starts = np.unique(ranks[self.order], return_index=True)
-        ends = np.append(starts[1:], len(ranks))
-        self.first = {rank: (start, end) for rank, start, end in zip(found.tolist(), starts.tolist(), ends.tolist()) if rank >= 0}
+        order = np.argsort(ranks, kind="stable").astype(np.int32)
+        found, starts = np.unique(ranks[order], return_index=True)
+        self.buckets = {rank: bucket for rank, bucket in zip(found.tolist(), np.split(order, starts[1:])) if rank >= 0}
         self.later: dict[int, list[int]] = {}
         self.words: dict[int, int] = {}
         self.filled = 0
-        for rank in self.first:
+        for rank in self.buckets:
             self.mark(rank)
 
     def mark(self, rank: int) -> None:
@@ -62,6 +63,12 @@ class RankQueue:
                     later[rank] = [position]
                     self.mark(rank)
 
+    def put_back(self, rank: int, bucket: np.ndarray) -> None:
+        """Return what was not used of the bucket popped last."""
+        if len(bucket):
+            self.buckets[rank] = bucket
+            self.mark(rank)
+
     def pop(self) -> tuple[int, np.ndarray]:
         """The lowest rank with a bucket and that bucket, in order of position."""
         word = (self.filled & -self.filled).bit_length() - 1
@@ -70,11 +77,11 @@ class RankQueue:
         self.words[word] = bits & (bits - 1)
         if not self.words[word]:
             self.filled &= self.filled - 1
-        start, end = self.first.pop(rank, (0, 0))
-        positions = self.order[start:end]
+        bucket = self.buckets.pop(rank, None)
         if rank in self.later:
-            positions = np.unique(np.concatenate([positions, self.later.pop(rank)]))
-        return rank, positions
+            later = np.array(self.later.pop(rank), np.int32)
+            bucket = np.unique(later if bucket is None else np.concatenate([bucket, later]))
+        return rank, bucket
 
 
 class Merges:
@@ -101,6 +108,20 @@ class Merges:
         at = np.searchsorted(self.pairs, pair)
         return np.where(self.pairs[at] == pair, self.merged[at], -1)
 
+    def until_earlier(self, rank: int, at: np.ndarray, token: np.ndarray, after: np.ndarray, before: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The merges of one rank up to each part's first that makes a pair of lower rank, which then goes before the rest."""
+        following = after[after[at]]
+        next_to = np.append(False, following[:-1] == at[1:])
+        left = self.of(np.where(next_to, rank, token[before[at]]), np.full(len(at), rank))
+        right = self.of(np.full(len(at), rank), token[following])
+        calls = np.cumsum(((left >= 0) & (left < rank)) | ((right >= 0) & (right < rank)))
+        if not calls[-1]:
+            return at
+        part = np.searchsorted(bounds, at, "right")
+        first = np.searchsorted(part, part)
+        earlier = np.append(0, calls)
+        return at[earlier[:-1] == earlier[first]]
+
     def __call__(self, parts: list[bytes]) -> list[bytes]:
         """The ids of every part, as the bytes of 32-bit numbers."""
         data = np.frombuffer(b"".join(parts), np.uint8)
@@ -109,14 +130,17 @@ class Merges:
         token = np.append(self.bytes[data], -1)
         if (token[:n] < 0).any():
             raise ValueError("the vocabulary lacks a byte that the text holds")
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         after[bounds[1:] - 1] = n
         before[bounds[:-1]] = n
         rank_at = self.of(token[:n], token[after[:n]])
         queue = RankQueue(rank_at)
         while queue.filled:
-            rank, at = queue.pop()
-            at = at[rank_at[at] == rank]
+            rank, bucket = queue.pop()
+            several = len(bucket) if not self.half_of_earlier[rank] else TOGETHER
+            queue.put_back(rank, bucket[several:])
+            at = bucket[:several]
+            at = fresh = at[rank_at[at] == rank]
             if len(at) > 1:
                 overlaps = at[1:] == after[at[:-1]]
                 if overlaps.any():
@@ -124,11 +148,10 @@ class Merges:
                     run = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, place))
                     at = at[(place - run) % 2 == 0]
                 if self.half_of_earlier[rank]:
-                    part = np.searchsorted(bounds, at, "right")
-                    leftmost = np.append(True, part[1:] != part[:-1])
-                    rest = at[~leftmost].tolist()
-                    at = at[leftmost]
-                    queue.push([rank] * len(rest), rest)
+                    now = self.until_earlier(rank, at, token, after, before, bounds)
+                    if len(now) < len(at):
+                        at, rest = now, np.setdiff1d(fresh, now).tolist()
+                        queue.push([rank] * len(rest), rest)
             gone = after[at]
             following = after[gone]
             after[at], before[following] = following, at
@@ -148,7 +171,7 @@ class Encoder:
     About `remembered` parts are kept from one call to the next, which changes only the speed.
     """
 
-    def __init__(self, ranks: dict[bytes, int], remembered: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = 200_000):
         self.ranks, self.remembered = ranks, remembered
         self.merges = Merges(ranks)
         self.known: dict[str, bytes] = {}

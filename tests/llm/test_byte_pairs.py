@@ -53,8 +53,8 @@ def test_encoder_merges_like_a_plain_loop(ranks):
     rng = random.Random(8)
     encoder = byte_pairs.Encoder(ranks, remembered=20)
     for length in (1, 5, 40, 300):
-        for _ in range(100):
-            text = "".join(rng.choices("abcdé 1!\n", weights=[9, 9, 9, 9, 3, 2, 1, 1, 1], k=length))
+        for _ in range(150):
+            text = "".join(rng.choices("abcdé 1!\n", weights=[9, 9, 9, 9, 3, 1, 1, 1, 1], k=length))
             assert [ids.tolist() for ids in encoder.encode([text, text[1:]])] == [plain(text, ranks), plain(text[1:], ranks)]
 
 
