@@ -31,7 +31,7 @@ ENDS_PIECE[[*b".,;:!?\n\x0b\x0c\r"]] = True
 IN_WORD = ~ENDS_PIECE
 IN_WORD[[32, 9]] = False
 FILTER_BITS = 1 << 24
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 #: A language's rows are ranked in so many parts before its best are put together.
 PARTS = 64
 
@@ -165,7 +165,7 @@ def find_collocations(docs: DataFrame, top: int = 2000, least: int = 30, longest
     A-Z count as a-z, and null texts have no words.  Phrases of fewer than `least` occurrences don't count, nor
     do those of which `covered` % stand within a longer phrase that does.  Equal scores rank by
     occurrences, then by the phrase's bytes.  The first floor is the score of the pair of rank
-    `first_rank`, by default `top`; each further one takes four times as many.
+    `first_rank`, by default four times `top`; each further one takes four times as many.
     """
     names = docs.select(F.coalesce("lang", F.lit("und")).alias("lang")).distinct().select("lang", F.xxhash64("lang").alias("language"))
     texts = docs.select(F.xxhash64(F.coalesce("lang", F.lit("und"))).alias("language"), "text")
@@ -184,7 +184,7 @@ def find_collocations(docs: DataFrame, top: int = 2000, least: int = 30, longest
     pairs = stored(placed(count_phrases(texts, 2, least, bit_filter(words.select("word"), FILTER_BITS))), "pairs")
     frequent = bit_filter(pairs.select(_code("phrase", 2)), FILTER_BITS)
     scored_pairs = stored(_scored(pairs, single.union(pairs)), "scored-pairs")
-    open_ones, rank, done = totals.select("language"), first_rank or top, []
+    open_ones, rank, done = totals.select("language"), first_rank or 4 * top, []
     while not open_ones.isEmpty():
         floors = stored(_floors(scored_pairs, open_ones, rank), "floors")
         known, grown = single.union(pairs), pairs

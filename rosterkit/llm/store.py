@@ -28,6 +28,6 @@ def bit_filter(values: DataFrame, bits: int = 1 << 22) -> np.ndarray:
     parts = (values.where(F.col(values.columns[0]).isNotNull())
              .groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit((1 << 15) - 1))).alias("set")))
     table = np.zeros((max(1, bits >> 15), 1 << 15), dtype=bool)
-    for row in parts.toLocalIterator():
+    for row in parts.collect():
         table[row["part"]] = np.unpackbits(np.frombuffer(row["set"], np.uint8), bitorder="little")
     return np.packbits(table.ravel()[:bits])
