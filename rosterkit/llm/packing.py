@@ -8,26 +8,20 @@ sequence shrinks to the cheapest permitted length that holds its contents.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
+from rosterkit.llm.byte_pairs import SPLIT, Encoder, load_ranks
 from rosterkit.llm.store import stored
 
-#: How the vocabulary's authors split text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """A byte-level vocabulary from a file with a base64 token and its rank in each line."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+#: White space that the fast tokenizer's matcher gives up on; such texts take the slower encoder, with the same tokens.
+LONG_SPACE = regex.compile(r"\s{100000}")
 
 
 def pack(sizes: np.ndarray, lengths: dict[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,12 +94,18 @@ def pack_texts(docs: DataFrame, vocabulary: str, lengths: dict[int, float], piec
     ranks on the driver.
     """
     longest = max(lengths)
-    encoding = docs.sparkSession.sparkContext.broadcast(load_encoding(vocabulary)._mergeable_ranks)
+    encoding = docs.sparkSession.sparkContext.broadcast(load_ranks(vocabulary))
 
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=encoding.value, special_tokens={}).encode_ordinary
+        fast = tiktoken.Encoding("texts", pat_str=SPLIT.pattern, mergeable_ranks=encoding.value, special_tokens={}).encode_ordinary
+
+        def encode(text: str) -> np.ndarray:
+            if len(text) >= 100_000 and LONG_SPACE.search(text):
+                return Encoder(encoding.value).encode([text])[0]
+            return np.array(fast(text), np.int32)
+
         for batch in batches:
-            texts = [np.array(encode(text.as_py() or ""), np.int32) for text in batch]
+            texts = [encode(text.as_py() or "") for text in batch]
             pieces = [text[first:first + longest] for text in texts for first in range(0, len(text), longest)]
             of_text = np.cumsum([0, *(-(-len(text) // longest) for text in texts)])
             of_piece = np.cumsum([0, *map(len, pieces)])

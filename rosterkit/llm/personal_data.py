@@ -15,10 +15,12 @@ from rosterkit.llm.store import stored
 
 #: Kinds in the order in which spans are listed.
 KINDS = ["email", "ip", "card", "phone"]
-#: Possessive forms, which match the same strings without deep recursion on long ones.
+#: Possessive forms, which match the same strings without deep recursion on long ones.  E-mail and IP
+#: addresses start where a run of their signs does or where the last match ended; from any later sign
+#: they would fail as they did from the first, which would cost the square of a long run.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     # Neighbouring groups of digits, such as (030) 555 1234, are one token.

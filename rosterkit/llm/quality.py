@@ -98,13 +98,13 @@ def judge_quality(docs: DataFrame, cutoff: float = 14.0, smallest_group: int = 5
     own.  Repeated rows are judged alike.
     """
     rows = stored(with_statistics(docs).withColumn("base_failed", base_failed()).withColumns(_vector())
-                  .withColumn("_lang", F.coalesce("lang", F.lit(""))).withColumn("_source", F.coalesce("source", F.lit(""))), "text-statistics")
+                  .withColumn("_lang", F.coalesce("lang", F.lit(""))).withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("none"))), "text-statistics")
     good = rows.where("not base_failed")
     sizes = stored(good.groupBy("_lang", "_source").count().where(F.col("count") >= smallest_group)
                    .select("_lang", "_source", F.col("_source").alias("_group")), "quality-groups")
 
     def grouped(frame: DataFrame) -> DataFrame:
-        return frame.join(sizes, ["_lang", "_source"], "left").fillna("", "_group")
+        return frame.join(sizes, ["_lang", "_source"], "left").fillna("several", "_group")
 
     key = ["_lang", "_group"]
     first = grouped(good).groupBy(key).agg(*[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(x) for x in MEASURES])
