@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from rosterkit.llm.text import per_text, text_runs
 
 UNKNOWN = "und"
+#: Contexts whose code lengths are worked out at a time on the driver.
+CONTEXTS_TOGETHER = 1000
 
 
 @dataclass(frozen=True)
@@ -95,27 +97,32 @@ def _trees(languages: list[str], counts: pd.DataFrame, max_contexts: int) -> Con
     a, many = len(seen) + 1, len(languages)
     at = [symbol[gram >> 8 * back & 255] for back in range(4)]
 
-    def coded(context: np.ndarray, rows: int, shorter: np.ndarray, keep: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """Bits of every symbol after every context, given those after the contexts one byte shorter."""
-        table = np.zeros((rows, a, many))
-        np.add.at(table, (context, at[0][keep], lang[keep]), n[keep])
-        total, distinct = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            known = -np.log2(table / (total + distinct))
-            escape = np.where(total > 0, -np.log2(distinct / (total + distinct)), 0)
-        return np.where(table > 0, known, escape + shorter)
-
-    none = coded(np.zeros(len(gram), np.int64), 1, np.full((1, a, many), 8.0))
-    one = coded(at[1], a, none)
-    two = coded(at[2] * a + at[1], a * a, np.tile(one, (a, 1, 1)))
+    def coded(context: np.ndarray, shorter: np.ndarray, parent: np.ndarray, keep: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Bits of every symbol after every context; `parent` is the row of `shorter` for the context one byte shorter."""
+        bits = np.empty((len(parent), a, many), dtype=np.float32)
+        symbols, langs, counts = at[0][keep], lang[keep], n[keep]
+        for first in range(0, len(parent), CONTEXTS_TOGETHER):
+            rows = slice(first, first + CONTEXTS_TOGETHER)
+            own = np.flatnonzero((context >= rows.start) & (context < rows.stop))
+            table = np.zeros(bits[rows].shape)
+            np.add.at(table, (context[own] - first, symbols[own], langs[own]), counts[own])
+            total, distinct = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                escape = np.where(total > 0, -np.log2(distinct / (total + distinct)), 0)
+                bits[rows] = np.where(table > 0, -np.log2(table / (total + distinct)), escape + shorter[parent[rows]])
+        return bits
+
+    none = coded(np.zeros(len(gram), np.int64), np.full((1, a, many), 8.0), np.zeros(1, np.int64))
+    one = coded(at[1], none, np.zeros(a, np.int64))
+    two = coded(at[2] * a + at[1], one, np.tile(np.arange(a), a))
     context = (at[3] * a + at[2]) * a + at[1]
     ids, where = np.unique(context, return_inverse=True)
     often = np.sort(np.argsort(-np.bincount(where, n, len(ids)), kind="stable")[:max_contexts])
     row = np.full(len(ids), -1)
     row[often] = np.arange(len(often))
     keep = np.flatnonzero(row[where] >= 0) if len(ids) else np.zeros(0, np.int64)
-    three = coded(row[where[keep]], len(often), two[ids[often] % (a * a)], keep)
-    bits = np.concatenate([two, three]).reshape(-1, many).astype(np.float32)
+    three = coded(row[where[keep]], two, ids[often] % (a * a), keep)
+    bits = np.concatenate([two, three]).reshape(-1, many)
     return ContextTrees(languages, symbol, ids[often], bits)
 
 

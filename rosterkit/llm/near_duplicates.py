@@ -80,7 +80,7 @@ class Bands:
         return self.all[number]
 
 
-def shingle_sets(column: pa.Array, words: int, run_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def shingle_sets(column: pa.Array, words: int, run_bytes: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of texts: the first row, sorted distinct shingle hashes, and where each text's begin and the last ends."""
     for first, last, data, bounds in text_runs(column, run_bytes):
         data = LOWER[data]
