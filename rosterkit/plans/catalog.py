@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.model import load_workforce
-from rosterkit.operators import audit, changes, history, hires, metrics, org, quality, roles, tree
+from rosterkit.operators import audit, changes, history, hires, metrics, org, quality, roles, spells, tree
 from rosterkit.plans import jobs, reports
 from rosterkit.schema import DEFAULT_AS_OF, DEFAULT_START
 from rosterkit.session import scratch_path
 from rosterkit.sources import hire_files
-from rosterkit.sources.tables import scan_table, scan_tables_typed as _scan_tables_typed, write_table
+from rosterkit.sources.tables import scan_table, scan_tables_typed as _scan_tables_typed, table_path, write_table
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -198,6 +198,21 @@ def quarantine_role_faults(spark: SparkSession, root: str, out_root: str | None
             .groupBy("check", "system_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
 
 
+def repair_role_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """A corrected role history: standard types, no repeats, no overlaps, one open role at most."""
+    return jobs.repair_role_history(spark, _t(spark, root, "team_roles"), out_root or scratch_path(spark, "repair_role_history"))
+
+
+def leader_turnover(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How many members left while a leader led the team, against the time members worked there."""
+    return spells.leader_turnover(_t(spark, root, "team_roles"), as_of)
+
+
+def retention_by_hire_cohort(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of each year's hires still with the company at every anniversary."""
+    return spells.retention_by_hire_cohort(_t(spark, root, "team_roles"), as_of)
+
+
 # People -------------------------------------------------------------------
 
 def dedupe_employees(spark: SparkSession, root: str) -> DataFrame:
@@ -313,6 +328,11 @@ def rebuild_roles_from_log(spark: SparkSession, root: str) -> DataFrame:
     return audit.rebuild_roles_from_log(_t(spark, root, "change_log"))
 
 
+def backfill_change_log(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    """The audit rows that role history implies but the log lacks, appended to a new log."""
+    return jobs.backfill_change_log(spark, load_workforce(spark, root), out_root or scratch_path(spark, "backfill_change_log"), as_of)
+
+
 def late_log_entries(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Audit rows recorded long after they took effect."""
     return audit.late_log_entries(_t(spark, root, "change_log"), days)
@@ -339,14 +359,18 @@ def scan_tables_typed(spark: SparkSession, root: str) -> DataFrame:
 
 # Role changes -------------------------------------------------------------
 
-def validate_role_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Change requests with status and the first reason that quarantines them."""
-    return changes.validate_role_changes(_t(spark, root, "role_changes"), _t(spark, root, "team_roles"))
+def validate_role_changes(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Change requests with status and the first reason that quarantines them; those are also written apart."""
+    out_root = out_root or scratch_path(spark, "validate_role_changes")
+    write_table(changes.validate_role_changes(_t(spark, root, "role_changes"), _t(spark, root, "team_roles")), out_root, "judged_role_changes")
+    judged = spark.read.parquet(table_path(out_root, "judged_role_changes"))
+    write_table(judged.filter(F.col("status") != "ok"), out_root, "quarantined_role_changes")
+    return judged
 
 
-def capture_clear_old_state(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def capture_old_state(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Before-images of the requested people; people with several open roles are set aside."""
-    out_root = out_root or scratch_path(spark, "capture_clear_old_state")
+    out_root = out_root or scratch_path(spark, "capture_old_state")
     reqs = _applicable_requests(spark, root, out_root)
     return changes.capture_old_state(reqs, _t(spark, root, "team_roles"))
 
@@ -371,23 +395,23 @@ def _applicable_requests(spark: SparkSession, root: str, out_root: str) -> DataF
     """Requests minus those of people holding several open roles, which are set aside."""
     reqs = _t(spark, root, "role_changes")
     blocked = changes.people_with_several_open(reqs, _t(spark, root, "team_roles"))
-    write_table(reqs.join(blocked, "system_id", "left_semi"), out_root, "quarantined_role_changes")
+    write_table(changes.distinct_requests(reqs).join(blocked, "system_id", "left_semi"), out_root, "quarantined_role_changes")
     return reqs.join(blocked, "system_id", "left_anti")
 
 
-def apply_clear_role_changes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+def apply_role_changes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                              carry_badge: bool = False, out_root: str | None = None) -> DataFrame:
     """Role history after applying the change requests (ambiguous people set aside)."""
-    out_root = out_root or scratch_path(spark, "apply_clear_role_changes")
+    out_root = out_root or scratch_path(spark, "apply_role_changes")
     db = load_workforce(spark, root)
     reqs = _applicable_requests(spark, root, out_root)
     return jobs.apply_changes_job(db, reqs, out_root, as_of, carry_badge).team_roles
 
 
-def apply_clear_role_changes_carry_badge(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+def apply_role_changes_carry_badge(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                                          out_root: str | None = None) -> DataFrame:
-    """As apply_clear_role_changes, carrying each person's badge into the new roles."""
-    return apply_clear_role_changes(spark, root, as_of, carry_badge=True, out_root=out_root)
+    """As apply_role_changes, carrying each person's badge into the new roles."""
+    return apply_role_changes(spark, root, as_of, carry_badge=True, out_root=out_root)
 
 
 def delete_employees(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -460,6 +484,14 @@ def ingest_and_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                                    _t(spark, root, "hire_uploads"), out_root, as_of)
 
 
+def nightly_update(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_root: str | None = None,
+                   exports: str | None = None) -> DataFrame:
+    """Role history after all pending hires, role changes and erasures; renews the report exports."""
+    store = out_root or scratch_path(spark, "nightly_update")
+    return jobs.nightly_update(spark, load_workforce(spark, root), _t(spark, root, "staged_hires"), _t(spark, root, "role_changes"),
+                               _t(spark, root, "erasure_requests"), store, exports or f"{store}/exports", as_of).team_roles
+
+
 def refresh_report_exports(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                            out_root: str | None = None) -> DataFrame:
     """Export the menu reports as CSV and report rows and columns written."""

@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterkit.model import Workforce
-from rosterkit.operators.changes import apply_role_changes, delete_employees
+from rosterkit.model import Workforce, load_workforce
+from rosterkit.operators.changes import REQUEST_COLUMNS, apply_role_changes, delete_employees, validate_role_changes
+from rosterkit.operators import spells
+from rosterkit.operators.audit import missing_log_rows
 from rosterkit.operators.hires import HIRE_ORDER, greatest_id, hire_rows, number_in_order
 from rosterkit.operators.metrics import month_end_presence
-from rosterkit.functions.dates import parse_browser_date
+from rosterkit.functions.dates import month_spine, parse_browser_date
 from rosterkit.plans import reports
-from rosterkit.schema import CORE_TABLES, DEFAULT_AS_OF, DEFAULT_START, TEAM_ROLES
-from rosterkit.sources.exports import export_report
+from rosterkit.schema import CHANGE_LOG, CORE_TABLES, DEFAULT_AS_OF, DEFAULT_START, TEAM_ROLES
+from rosterkit.sources.exports import export_report, read_export
 from rosterkit.sources.hire_files import (
     STAGED_COLUMNS,
     accepted_hires,
@@ -31,6 +33,7 @@ from rosterkit.sources.hire_files import (
     write_staging,
 )
 from rosterkit.sources.tables import scan_table, table_path, write_table
+from rosterkit.sources.versions import new_version, publish
 
 HIRED_COLUMNS = ("system_id", "first_name", "last_name", "team_id", "title_id", "employee_type",
                  "start_date", "start_date_raw")
@@ -158,13 +161,16 @@ def register_report_views(spark: SparkSession, db: Workforce, as_of=DEFAULT_AS_O
 
 def refresh_report_exports(spark: SparkSession, db: Workforce, out_root: str,
                            as_of=DEFAULT_AS_OF, names=MENU_REPORTS) -> DataFrame:
-    """Export each menu report to ``out_root/<name>`` as CSV and report rows and columns written."""
+    """Export each menu report to ``out_root/<name>`` as CSV and report rows and columns written.
+
+    Readers of an earlier export see the new one from then on (see ``read_export``).
+    """
     counts = []
     for name in names:
         df = report_by_name(spark, db, name, as_of)
-        path = export_report(df, f"{out_root.rstrip('/')}/{name}")
-        # Quoted fields may hold line breaks, so the count reads records, not lines.
-        written = spark.read.option("header", True).option("multiLine", True).csv(path)
+        path = f"{out_root.rstrip('/')}/{name}"
+        export_report(df, path)
+        written = read_export(spark, path)
         counts.append(written.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report"), F.col("row_count").cast("bigint"),
             F.lit(len(df.columns)).cast("bigint").alias("column_count")))
@@ -202,6 +208,49 @@ def ingest_and_refresh(spark: SparkSession, db: Workforce, uploads: DataFrame, o
     return hired
 
 
+def nightly_update(spark: SparkSession, db: Workforce, staged: DataFrame, requests: DataFrame,
+                   erasures: DataFrame, store: str, exports: str, as_of=DEFAULT_AS_OF) -> Workforce:
+    """Hire all staged people, apply the fit role changes, erase people on request and export the reports.
+
+    Each stage works on the tables as the one before left them.  Role changes that are unfit then are
+    written apart with their reason.  All tables and an empty staging table go into a new version under
+    ``store``, which is published, and the exports in ``exports`` renewed, once everything is written;
+    a failure at any point leaves the published version, its staging and the exports as they were.
+    """
+    version = new_version(store)
+    write_table(number_staged_hires(staged.select(*STAGED_COLUMNS), db.employees).select(*HIRED_COLUMNS), version, "hires")
+    db = add_hires(db, spark.read.parquet(table_path(version, "hires")), as_of)
+    write_table(validate_role_changes(requests, db.team_roles), version, "judged_role_changes")
+    judged = spark.read.parquet(table_path(version, "judged_role_changes"))
+    write_table(judged.filter(F.col("status") != "ok"), version, "quarantined_role_changes")
+    db = apply_role_changes(db, judged.filter(F.col("status") == "ok").select(*REQUEST_COLUMNS), as_of)
+    db, report = delete_employees(db, erasures)
+    write_all({"erasure_report": report, **db.tables()}, version)
+    clear_staging(spark, version)
+    new = load_workforce(spark, version)
+    built = {name: report_by_name(spark, new, name, as_of) for name in MENU_REPORTS}
+    write_all({f"report_{name}": df for name, df in built.items()}, version)
+    publish(spark, store, version)
+    for name in built:
+        export_report(spark.read.parquet(table_path(version, f"report_{name}")), f"{exports.rstrip('/')}/{name}")
+    return new
+
+
+def backfill_change_log(spark: SparkSession, db: Workforce, out_root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write a new audit log with the rows it lacked; returns these rows, read back from beside it."""
+    write_table(missing_log_rows(db.change_log, db.team_roles, as_of), out_root, "missing_log_rows")
+    missing = spark.read.schema(CHANGE_LOG).parquet(table_path(out_root, "missing_log_rows"))
+    write_table(db.change_log.unionByName(missing), out_root, "change_log")
+    return missing
+
+
+def repair_role_history(spark: SparkSession, roles: DataFrame, out_root: str) -> DataFrame:
+    """Write a corrected role history, and the rows that have no place in it with their reason."""
+    write_all({"team_roles": spells.repair_role_history(roles),
+               "quarantined_team_roles": spells.spell_faults(roles).filter(F.col("reason").isNotNull())}, out_root)
+    return scan_table(spark, out_root, "team_roles")
+
+
 ROSTER_COLUMNS = tuple(f.name for f in TEAM_ROLES.fields)
 
 
@@ -209,22 +258,28 @@ def monthly_roster_snapshots(spark: SparkSession, roles: DataFrame, out_path: st
                              start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write the roster at every month end into ``out_path``, one partition per month.
 
-    Each run appends its months under its own run number; reading takes, per
-    month, the latest run.  Rerunning one month therefore replaces that month
-    only, and no earlier file is touched.
+    Each run appends its months under its own run number and then records which months it wrote,
+    also empty ones, in ``<out_path>-runs``; reading takes, per month, the latest recorded run.
+    Rerunning one month therefore replaces that month only, and no earlier file is touched.
     """
-    run = time.time_ns()
+    run = F.lit(time.time_ns()).cast("bigint").alias("run")
     present = month_end_presence(roles, start, as_of, columns=ROSTER_COLUMNS)
-    (present.select("dt", *ROSTER_COLUMNS, F.lit(run).cast("bigint").alias("run"))
+    (present.select("dt", *ROSTER_COLUMNS, run)
      .write.mode("append").partitionBy("dt", "run").parquet(out_path))
+    month_spine(spark, start, as_of).select("dt", run).coalesce(1).write.mode("append").parquet(_runs_path(out_path))
     return read_roster_snapshots(spark, out_path)
 
 
+def _runs_path(path: str) -> str:
+    return f"{path.rstrip('/')}-runs"
+
+
 def read_roster_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """The latest written roster of every month in ``path``."""
     schema = T.StructType(TEAM_ROLES.fields + [T.StructField("dt", T.DateType()),
                                                T.StructField("run", T.LongType())])
     rows = spark.read.schema(schema).parquet(path)
     # One row per month: bounded by the calendar.
-    latest = rows.groupBy("dt").agg(F.max("run").alias("run"))
+    latest = (spark.read.schema("dt DATE, run BIGINT").parquet(_runs_path(path))
+              .groupBy("dt").agg(F.max("run").alias("run")))
     return rows.join(F.broadcast(latest), ["dt", "run"]).select("dt", *ROSTER_COLUMNS)

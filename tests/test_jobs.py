@@ -30,7 +30,7 @@ def test_ingest_and_refresh_steps(spark, workdir):
     for name in ("employees", "team_roles", "change_log"):
         assert count(spark, workdir, name) == count(spark, ROOT, name) + accepted
     for report in ("current_snapshot", "monthly_report"):
-        files = glob.glob(f"{workdir}/exports/{report}/*.csv")
+        files = glob.glob(f"{workdir}/exports/{report}/*/*.csv")
         assert files and open(sorted(files)[0]).readline().strip()
     assert count(spark, ROOT, "employees") == scan_table(spark, ROOT, "employees").count()
 
@@ -48,7 +48,7 @@ def test_delete_employees_job_writes_new_versions(spark, workdir):
 
 def test_apply_role_changes_sets_aside_ambiguous_people(spark, workdir):
     root = str(data_dir() / "sf0.01")
-    roles = catalog.apply_clear_role_changes(spark, root, out_root=workdir)
+    roles = catalog.apply_role_changes(spark, root, out_root=workdir)
     aside = spark.read.parquet(f"{workdir}/quarantined_role_changes.parquet")
     requests = scan_table(spark, root, "role_changes").dropDuplicates(["request_id"])
     applied = requests.join(aside.select("request_id"), "request_id", "left_anti").count()

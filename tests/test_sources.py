@@ -114,7 +114,7 @@ def test_exports_write_new_sets_and_keep_header_when_empty(spark, workdir):
     assert counts["monthly_report"] == (catalog.monthly_report(spark, root).count(), 7)
     empty = catalog.current_snapshot(spark, root).filter(F.lit(False))
     export_report(empty, f"{workdir}/second/current_snapshot")
-    text = "".join(open(p).read() for p in sorted(glob.glob(f"{workdir}/second/current_snapshot/*.csv")))
+    text = "".join(open(p).read() for p in sorted(glob.glob(f"{workdir}/second/current_snapshot/*/*.csv")))
     assert text.strip() == ",".join(empty.columns)
 
 
