@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, functions as F
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements inside a line of text; all others separate what stands before and after them.
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+#: Elements that can stand in a page's head; any other ends it, as its end tag may be left out.
+IN_HEAD = set("base link meta noscript script style template title".split())
 #: Elements whose text is never shown as text of the page.
 HIDDEN = set("head title script style template noscript iframe object svg math select textarea button datalist".split())
 #: Starting one of these ends an open one of the same kind, as its end tag may be left out.
@@ -33,6 +35,10 @@ NOT_CONTENT = set("""ad ads advert advertisement aside banner breadcrumb breadcr
 cookies copyright discussion footer form header login menu nav navbar navigation newsletter notice notices pager pagination popup
 promo promoted recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe
 toolbar widget""".split())
+#: Elements that are side parts however much they hold; others may stand around a whole page.
+SIDE_PARTS = set("aside footer header menu nav".split())
+#: A class with one of these tells how what is inside is laid out, as in "with-sidebar".
+LAYOUT = set("has no with without".split())
 CONTENT = set("article articlebody content entry main post story text".split())
 PRIOR = 4.0
 #: Weight of a name that tells of something else than content, and of content inside what holds none.
@@ -48,6 +54,7 @@ class Page:
     letters: list[int] = field(default_factory=lambda: [0])
     linked: list[int] = field(default_factory=lambda: [0])
     pieces: list[tuple[int, str]] = field(default_factory=list)
+    wrappers: set[int] = field(default_factory=set)
 
 
 class _Reader(HTMLParser):
@@ -62,6 +69,8 @@ class _Reader(HTMLParser):
         page = self.page
         if tag not in INLINE:
             page.pieces.append((self.open[-1][1], " "))
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
         if tag in VOID:
             return
         if tag in CLOSES_ITSELF:
@@ -75,10 +84,10 @@ class _Reader(HTMLParser):
         if tag in INLINE:
             self.open.append((tag, self.open[-1][1]))
             return
-        told = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+        told = [re.findall("[a-z]+", name) for k, v in attrs if v and k in ("class", "id", "role") for name in v.lower().split()]
         self.hidden += tag in HIDDEN
         page.parents.append(self.open[-1][1])
-        page.names.append((tag, *re.findall("[a-z]+", told)))
+        page.names.append((tag, *(word for words in told if LAYOUT.isdisjoint(words) for word in words)))
         page.letters.append(0)
         page.linked.append(0)
         self.open.append((tag, len(page.parents) - 1))
@@ -113,15 +122,41 @@ def read_page(source: str | None) -> Page:
     reader = _Reader()
     reader.feed(source)
     reader.close()
+    reader.page.wrappers = _wrappers(reader.page)
     return reader.page
 
 
+def _side_names(names: tuple[str, ...]) -> bool:
+    return not NOT_CONTENT.isdisjoint(names) and CONTENT.isdisjoint(names) and names[0] not in ("html", "body")
+
+
+def _wrappers(page: Page) -> set[int]:
+    """Elements around the content whose names tell of a side part, such as a form around a whole page.
+
+    They hold nine tenths of the page's text, or half of it with an article or main element where
+    no such element stands elsewhere.
+    """
+    named = {node for node, names in enumerate(page.names) if _side_names(names) and names[0] not in SIDE_PARTS}
+    if not named:
+        return named
+    held, main, aside = page.letters.copy(), [False] * len(page.parents), [False] * len(page.parents)
+    elsewhere = False
+    for node in range(1, len(page.parents)):
+        aside[node] = aside[page.parents[node]] or _side_names(page.names[node])
+        main[node] = page.names[node][0] in ("article", "main") and NOT_CONTENT.isdisjoint(page.names[node][1:])
+        elsewhere |= main[node] and not aside[node]
+    for node in range(len(page.parents) - 1, 0, -1):
+        held[page.parents[node]] += held[node]
+        main[page.parents[node]] |= main[node]
+    return {node for node in named if held[node] and (10 * held[node] >= 9 * held[0] or main[node] and not elsewhere and 2 * held[node] >= held[0])}
+
+
 def _features(page: Page, node: int) -> set[str]:
     """Tag, names and kind of text.  A name that tells of content outweighs others beside it."""
     letters = page.letters[node]
     size = "none" if not letters else "short" if letters < 40 else "middle" if letters < 200 else "long"
     names = set(page.names[node])
-    if names & CONTENT or names & {"html", "body"}:
+    if names & CONTENT or names & {"html", "body"} or node in page.wrappers:
         names -= NOT_CONTENT
     return names | {f"{size} {'linked' if 2 * page.linked[node] > letters else 'plain'} text"}
 

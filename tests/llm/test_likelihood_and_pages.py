@@ -1,7 +1,7 @@
 """Subword likelihood and page text, on small inputs made up for the tests."""
 
 import os
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -51,3 +51,36 @@ def test_page_text(spark):
     found = {r["page_id"]: r["text"] for r in page_text.extract_text(pages, page_text.learn_potentials(pages)).collect()}
     assert found[1] == "Title First paragraph & more text, long enough to look like a paragraph. Next"
     assert found[2] == "Some text of the article." and found[3] == found[4] == ""
+
+
+ARTICLE = "<article><h1>Title</h1><p>Some text of the article.</p></article>"
+LEFT_OUT = "<nav><a href='/'>Home</a></nav><footer>Copyright</footer>"
+
+
+def test_names_around_the_content_do_not_rule_it_out(spark):
+    pages = [
+        f"<html><body><div class='layout with-sidebar'>{ARTICLE}<div class='sidebar'>Read also</div></div>{LEFT_OUT}</body></html>",
+        f"<html><head><title>t</title><body>{LEFT_OUT}{ARTICLE}</body></html>",
+        f"<html><head><meta charset='utf-8'><title>t</title><div>{ARTICLE}</div>",
+        f"<html><body><form action='/'>{LEFT_OUT}{ARTICLE}<input name='x'></form></body></html>",
+        f"<html><body>{ARTICLE}<div class='comments'><article class='comment'><p>{'I like this. ' * 9}</p></article></div></body></html>",
+        f"<html><body>{ARTICLE}<div class='related'><article><p>Another article.</p></article></div></body></html>",
+    ]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    found = page_text.extract_text(rows, page_text.learn_potentials(rows)).orderBy("page_id").collect()
+    assert [row["text"] for row in found] == ["Title Some text of the article."] * len(pages)
+
+
+def test_marginals_equal_enumeration():
+    rng = np.random.default_rng(4)
+    for _ in range(20):
+        page = page_text.Page([-1, 0, 0, 1, 1, 2, 5], [(f"t{node}",) for node in range(7)], [0] * 7, [0] * 7)
+        weight = {f"t{node}": float(value) for node, value in enumerate(rng.normal(0, 2, 7))}
+        potentials = page_text.Potentials(weight, tuple(map(tuple, rng.normal(0, 1, (2, 2)).tolist())))
+        total, content = 0.0, np.zeros(7)
+        for states in product((0, 1), repeat=7):
+            weighed = np.exp(sum(weight[f"t{node}"] * state for node, state in enumerate(states))
+                             + sum(potentials.pair[states[page.parents[node]]][states[node]] for node in range(1, 7)))
+            total += weighed
+            content += weighed * np.array(states)
+        assert page_text.marginals(page, potentials) == pytest.approx(content / total)
