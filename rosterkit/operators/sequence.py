@@ -20,8 +20,6 @@ from rosterkit.session import cut_lineage
 
 # Rows above which one key is numbered by the range-partitioned path.
 HOT_KEY_ROWS = 2_000_000
-# Plans already found to have no hot key in this process (by semantic hash).
-_NO_HOT_KEYS: set[tuple[int, str, int]] = set()
 _ROW_BITS = 33
 
 
@@ -86,10 +84,7 @@ def sequence_within(df: DataFrame, key: str, order: list[Column], previous: list
     numbered in either order, as with any window.
     """
     hot = hot_keys(df, key, hot_rows)
-    memo = (df.semanticHash(), key, hot_rows)
-    if memo not in _NO_HOT_KEYS and hot.isEmpty():
-        _NO_HOT_KEYS.add(memo)
-    if memo in _NO_HOT_KEYS:
+    if hot.isEmpty():
         return _window_path(df, key, order, previous, number)
     heavy_rows = int(hot.agg(F.sum("_rows")).first()[0])
     partitions = max(1, -(-heavy_rows // rows_per_task))

@@ -178,10 +178,9 @@ def approx_tenure_quantiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     return metrics.approx_tenure_quantiles(_t(spark, root, "team_roles"), as_of)
 
 
-def role_history_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Faulty role rows per check and person."""
-    db = load_workforce(spark, root)
-    return quality.role_history_checks(db.team_roles, db.employees, db.teams_hierarchy, db.titles)
+def role_history_checks(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Faulty role rows per check and person; clean and faulty rows are written side by side."""
+    return quarantine_role_faults(spark, root, out_root)
 
 
 def quarantine_role_faults(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -278,9 +277,11 @@ def span_of_control(spark: SparkSession, root: str) -> DataFrame:
     return tree.span_of_control(_t(spark, root, "teams_hierarchy"), _t(spark, root, "team_roles"))
 
 
-def team_tree_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Structural faults of the team tree, written beside it."""
-    return quality.team_tree_checks(_t(spark, root, "teams_hierarchy"))
+def team_tree_checks(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Structural faults of the team tree, written to a table of their own."""
+    out_root = out_root or scratch_path(spark, "team_tree_checks")
+    write_table(quality.team_tree_checks(_t(spark, root, "teams_hierarchy")), out_root, "team_tree_faults")
+    return spark.read.parquet(table_path(out_root, "team_tree_faults"))
 
 
 def headcount_by_title_level(spark: SparkSession, root: str) -> DataFrame:
@@ -508,7 +509,14 @@ def monthly_roster_snapshots(spark: SparkSession, root: str, start=DEFAULT_START
 
 # Streams and models live in their own modules; listed here so every named
 # job can be found in one place.
-from rosterkit.plans.risk import exit_risk_model_job as exit_risk_model
+from rosterkit.plans.risk import exit_risk_model_job
+
+
+def exit_risk_model(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    """Write and return each working person's probability of leaving within a year."""
+    out_root = out_root or scratch_path(spark, "exit_risk_model")
+    write_table(exit_risk_model_job(spark, root, as_of), out_root, "exit_risk")
+    return spark.read.parquet(table_path(out_root, "exit_risk"))
 
 
 def exit_risk_backtest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -523,6 +531,7 @@ from rosterkit.streaming.jobs import (
     current_state_from_log_stream,
     erasure_request_stream,
     hire_upload_stream,
+    hire_upload_stream_rejects,
 )
 
 __all__ = [name for name in dir() if not name.startswith("_")]
