@@ -1,6 +1,6 @@
 """Test passages in training texts, found with a positional inverted index.
 
-The index is a stored table of segments, each of a few megabytes of whole texts: for every term
+The index is a stored table of segments, each of about a megabyte of whole texts: for every term
 that test items use, the positions of its occurrences among the segment's words.  A test
 item's windows of consecutive words are looked up from their rarest term: only segments that
 hold it are searched for the window, where the other terms' lists, shifted by their offsets, are
@@ -23,7 +23,7 @@ from rosterkit.llm.text import LOWER, SpanHasher, text_runs, word_spans
 #: Words are digits, lower-case letters and everything outside ASCII, after A-Z became a-z.
 IN_WORD = np.zeros(256, dtype=bool)
 IN_WORD[48:58] = IN_WORD[97:123] = IN_WORD[128:] = True
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 1 << 20
 #: Terms outside the test items are kept out of the index by a table of so many bits, whatever the items' number.
 FILTER_BITS = 1 << 22
 

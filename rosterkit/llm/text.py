@@ -44,6 +44,7 @@ def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[in
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + run_bytes, "right")) - 1)
         yield first, last, data[ends[first]:ends[last]], ends[first:last + 1] - ends[first]
         first = last
+    pa.default_memory_pool().release_unused()  # of earlier batches, which Arrow would keep
 
 
 def word_spans(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
