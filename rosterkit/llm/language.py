@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from rosterkit.llm.text import per_text, text_runs
 
 UNKNOWN = "und"
+#: Bytes of whole texts that are looked up at a time in a task.
+RUN_BYTES = 1 << 18
 #: Contexts whose code lengths are worked out at a time on the driver.
 CONTEXTS_TOGETHER = 1000
 
@@ -60,7 +62,7 @@ def _grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         codes = batch.column("lang").dictionary_encode()
-        for first, last, data, bounds in text_runs(batch.column("text")):
+        for first, last, data, bounds in text_runs(batch.column("text"), RUN_BYTES):
             grams = _grams(data, bounds).astype(np.int64)
             lang = np.repeat(codes.indices.to_numpy(zero_copy_only=False)[first:last].astype(np.int64), np.diff(bounds))
             keys, counts = np.unique(lang << 32 | grams, return_counts=True)
@@ -151,7 +153,7 @@ def identify_language(docs: DataFrame, trees: ContextTrees, text: str = "text")
         for batch in batches:
             bits = np.zeros((len(batch), len(trees.languages)))
             sizes = np.ones(len(batch))
-            for first, last, data, bounds in text_runs(batch):
+            for first, last, data, bounds in text_runs(batch, RUN_BYTES):
                 bits[first:last] = code_lengths(trees, rows, data, bounds)
                 sizes[first:last] = np.maximum(1, np.diff(bounds))
             best = bits.argmin(1)
