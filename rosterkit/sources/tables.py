@@ -2,15 +2,17 @@
 
 Each table is one Parquet folder or file named ``<table>.parquet`` under a root
 folder.  Reads always apply the declared schema; a stored column that is
-missing or has another type fails the read and names the table.
+missing or has another type, in whichever file, fails the read and names the table.
 """
 
 from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterable, Mapping
-from urllib.parse import urlparse
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote, urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,34 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaDriftError(f"table {name}: stored columns {got} differ from declared {want}")
 
 
+def merged_schema(spark: SparkSession, name: str, path: str) -> T.StructType:
+    """The columns of all files of a table, from their footers, which Spark reads in parallel."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError as error:
+        if "[CANNOT_MERGE_SCHEMAS]" not in str(error.java_exception.getMessage()):
+            raise
+        raise SchemaDriftError(f"table {name}: a column has different types in different files") from error
+
+
+def check_every_file(spark: SparkSession, root: str, name: str) -> None:
+    """Fail naming the table when any file lacks a declared column, which a merged schema cannot show.
+
+    A missing column reads as null.  One job finds the files with a column that is null throughout,
+    and only those are opened one by one to see whether they have it.  A table of one file needs neither.
+    """
+    declared, path = TABLE_SCHEMAS[name], table_path(root, name)
+    check_schema(name, merged_schema(spark, name, path), declared)
+    rows = spark.read.schema(declared).parquet(path)
+    if len(rows.inputFiles()) < 2:
+        return
+    filled = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in declared.fieldNames()])
+    doubtful = filled.filter(F.least(F.lit(1), *declared.fieldNames()) == 0).select("file").toLocalIterator()
+    with ThreadPoolExecutor(16) as pool:
+        for stored in pool.map(lambda row: spark.read.parquet(unquote(row["file"])).schema, doubtful):
+            check_schema(name, stored, declared)
+
+
 # Table paths whose stored schema was checked in this process.  Jobs here
 # never rewrite a table in place (new versions go to new folders), so a path
 # checked once stays checked; ``recheck`` forces a fresh look.
@@ -55,13 +85,13 @@ def scan_table(spark: SparkSession, root: str, name: str, *, verify: bool = True
     schema = TABLE_SCHEMAS[name]
     path = table_path(root, name)
     if verify and (recheck or path not in _CHECKED):
-        check_schema(name, spark.read.parquet(path).schema, schema)
+        check_schema(name, merged_schema(spark, name, path), schema)
         _CHECKED.add(path)
     return spark.read.schema(schema).parquet(path)
 
 
 def scan_tables_typed(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> DataFrame:
-    """Row and column counts of each stored core table, failing on schema drift.
+    """Row and column counts of each stored core table, failing when any file departs from the schema.
 
     The counts come from one distributed job per table; Parquet answers a bare
     count from footers where it can.
@@ -70,7 +100,8 @@ def scan_tables_typed(spark: SparkSession, root: str, names: Iterable[str] | Non
                            "change_log", "staged_hires"))
     parts = []
     for name in names:
-        df = scan_table(spark, root, name, recheck=True)
+        check_every_file(spark, root, name)
+        df = scan_table(spark, root, name, verify=False)
         parts.append(
             df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table_name"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterkit.plans import catalog, jobs
-from rosterkit.schema import HIRE_UPLOADS
+from rosterkit.schema import HIRE_UPLOADS, TABLE_SCHEMAS
 from rosterkit.sources.exports import export_report
 from rosterkit.sources.hire_files import (
     clear_staging,
@@ -31,6 +31,20 @@ def test_schema_drift_fails_naming_the_table(spark, workdir):
         catalog.scan_tables_typed(spark, workdir)
 
 
+@pytest.mark.parametrize("later", ["1L AS title_id", "1L AS title_id, 2 AS title_name", "1L AS title_id, 'a' AS title_name, 1 AS more"])
+def test_drift_in_a_later_file_fails(spark, workdir, later):
+    path = f"{workdir}/titles.parquet"
+    for name in ("employees", "teams_hierarchy", "team_roles", "change_log", "staged_hires"):
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(f"{workdir}/{name}.parquet")
+    spark.sql("SELECT 1L AS title_id, 'a' AS title_name").write.parquet(path)
+    spark.sql("SELECT 2L AS title_id, CAST(NULL AS STRING) AS title_name").write.mode("append").parquet(path)
+    rows = {r.table_name: r.rows for r in catalog.scan_tables_typed(spark, workdir).collect()}
+    assert rows["titles"] == 2 and rows["employees"] == 0
+    spark.sql(f"SELECT {later}").write.mode("append").parquet(path)
+    with pytest.raises(SchemaDriftError, match="titles"):
+        catalog.scan_tables_typed(spark, workdir)
+
+
 def test_upload_lines(spark):
     # Upload lines made up for the test, including malformed ones.
     lines = [
