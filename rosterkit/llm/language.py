@@ -4,8 +4,8 @@ Every language has a tree of byte contexts of up to three bytes.  A byte costs
 -log2(count / (total + distinct)) bits in the longest known context; a byte not seen there
 first pays the escape, -log2(distinct / (total + distinct)), and is then coded in the context
 one byte shorter, down to one in 256.  The counts are frozen after learning, so the cost of a
-byte depends on itself and the three before it alone, and a text is scored exactly by looking
-up and adding those costs for all languages at once.  The language with the shortest code wins.
+byte depends on itself and the three before it alone: it is worked out once for each distinct
+four bytes of a run of texts, for all languages at once, and added up over the texts.  The language with the shortest code wins.
 """
 
 from __future__ import annotations
@@ -23,29 +23,50 @@ from rosterkit.llm.text import per_text, text_runs
 UNKNOWN = "und"
 #: Bytes of whole texts that are looked up at a time in a task.
 RUN_BYTES = 1 << 18
-#: Contexts whose code lengths are worked out at a time on the driver.
-CONTEXTS_TOGETHER = 1000
 
 
 @dataclass(frozen=True)
-class ContextTrees:
-    """Frozen code lengths in bits.
+class Level:
+    """What was seen after contexts of one length, with a column for each language.
 
-    `symbol` numbers the bytes seen in learning from 1 and all others 0.  `context` gives the
-    row of `bits` for three symbols; `bits` has a row for each context and symbol and a column
-    for each language.
+    `strings` are the contexts with the byte that followed, as sorted numbers, and `bits` the code
+    lengths of these bytes, NaN in languages without them.  `escapes` are the bits to leave each of
+    the sorted `contexts`, 0 in languages that do not know it.
     """
 
-    languages: list[str]
-    symbol: np.ndarray
-    three: np.ndarray
+    strings: np.ndarray
     bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
+@dataclass(frozen=True)
+class ContextTrees:
+    """Frozen code lengths: a level for contexts of no byte, of one, two and three."""
+
+    languages: list[str]
+    levels: list[Level]
+
+    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
+        """Bits of the last byte of each gram after the three before it, under every language."""
+        bits = np.full((len(grams), len(self.languages)), 8, dtype=np.float32)
+        for length, level in enumerate(self.levels):
+            strings = grams & np.uint32((1 << 8 * (length + 1)) - 1)
+            at, known = _find(level.contexts, strings >> np.uint32(8))
+            bits[known] += level.escapes[at]
+            at, known = _find(level.strings, strings)
+            own = level.bits[at]
+            bits[known] = np.where(np.isnan(own), bits[known], own)
+        return bits
 
-    def context_rows(self) -> np.ndarray:
-        a = int(self.symbol.max()) + 1
-        rows = np.tile(np.arange(a * a, dtype=np.int32), a)
-        rows[self.three] = np.arange(a * a, a * a + len(self.three), dtype=np.int32)
-        return rows
+
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the sorted `known` of those wanted values that it has, and which these are."""
+    if not len(known):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    found = np.flatnonzero(known[at] == wanted)
+    return at[found], found
 
 
 def _grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -71,70 +92,47 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["lang", "gram", "n"])
 
 
-def learn_languages(labelled: DataFrame, texts_per_language: int = 1500, max_contexts: int = 20_000) -> ContextTrees:
+def learn_languages(labelled: DataFrame, texts_per_language: int = 1500) -> ContextTrees:
     """Learn from columns `text` and `lang`; rows with a null in either are left out.
 
     About `texts_per_language` whole texts of each language are learned from, picked by a hash
-    of the text.  The tree keeps all contexts of up to two bytes and the `max_contexts` most
-    frequent ones of three.
+    of the text.  The trees keep every context seen there.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {lang: n for lang, n in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return ContextTrees([], np.zeros(256, np.uint8), np.zeros(0, np.int64), np.zeros((1, 0), np.float32))
+        return ContextTrees([], [])
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, texts_per_language / n)])
     picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.element_at(share, F.col("lang")) * (1 << 30))
     counts = (picked.mapInArrow(_count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
-    return _trees(sorted(sizes), counts, max_contexts)
+    return _trees(sorted(sizes), counts)
 
 
-def _trees(languages: list[str], counts: pd.DataFrame, max_contexts: int) -> ContextTrees:
-    gram = counts["gram"].to_numpy(np.int64)
-    n = counts["n"].to_numpy(np.float64)
+def _trees(languages: list[str], counts: pd.DataFrame) -> ContextTrees:
+    """Trees from how often (`n`) each language has each `gram` of a byte and the three before it."""
+    gram = counts["gram"].to_numpy(np.uint32)
     lang = np.searchsorted(languages, counts["lang"].to_numpy(str)) if len(counts) else np.zeros(0, np.int64)
-    seen = np.unique(gram & 255)
-    symbol = np.zeros(256, dtype=np.int64)
-    symbol[seen] = np.arange(1, len(seen) + 1)
-    a, many = len(seen) + 1, len(languages)
-    at = [symbol[gram >> 8 * back & 255] for back in range(4)]
-
-    def coded(context: np.ndarray, shorter: np.ndarray, parent: np.ndarray, keep: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """Bits of every symbol after every context; `parent` is the row of `shorter` for the context one byte shorter."""
-        bits = np.empty((len(parent), a, many), dtype=np.float32)
-        symbols, langs, counts = at[0][keep], lang[keep], n[keep]
-        for first in range(0, len(parent), CONTEXTS_TOGETHER):
-            rows = slice(first, first + CONTEXTS_TOGETHER)
-            own = np.flatnonzero((context >= rows.start) & (context < rows.stop))
-            table = np.zeros(bits[rows].shape)
-            np.add.at(table, (context[own] - first, symbols[own], langs[own]), counts[own])
-            total, distinct = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                escape = np.where(total > 0, -np.log2(distinct / (total + distinct)), 0)
-                bits[rows] = np.where(table > 0, -np.log2(table / (total + distinct)), escape + shorter[parent[rows]])
-        return bits
-
-    none = coded(np.zeros(len(gram), np.int64), np.full((1, a, many), 8.0), np.zeros(1, np.int64))
-    one = coded(at[1], none, np.zeros(a, np.int64))
-    two = coded(at[2] * a + at[1], one, np.tile(np.arange(a), a))
-    context = (at[3] * a + at[2]) * a + at[1]
-    ids, where = np.unique(context, return_inverse=True)
-    often = np.sort(np.argsort(-np.bincount(where, n, len(ids)), kind="stable")[:max_contexts])
-    row = np.full(len(ids), -1)
-    row[often] = np.arange(len(often))
-    keep = np.flatnonzero(row[where] >= 0) if len(ids) else np.zeros(0, np.int64)
-    three = coded(row[where[keep]], two, ids[often] % (a * a), keep)
-    bits = np.concatenate([two, three]).reshape(-1, many)
-    return ContextTrees(languages, symbol, ids[often], bits)
-
-
-def code_lengths(trees: ContextTrees, rows: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    levels = []
+    for length in range(4):
+        strings, where = np.unique(gram & np.uint32((1 << 8 * (length + 1)) - 1), return_inverse=True)
+        seen = np.bincount(where * len(languages) + lang, counts["n"], len(strings) * len(languages)).reshape(-1, len(languages))
+        contexts, first, of = np.unique(strings >> np.uint32(8), return_index=True, return_inverse=True)
+        if len(contexts):
+            total, distinct = np.add.reduceat(seen, first), np.add.reduceat(seen > 0, first, dtype=np.int64)
+        else:
+            total = distinct = np.zeros((0, len(languages)))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            bits = np.where(seen > 0, -np.log2(seen / (total + distinct)[of]), np.nan)
+            escapes = np.where(total > 0, -np.log2(distinct / (total + distinct)), 0)
+        levels.append(Level(strings, bits.astype(np.float32), contexts, escapes.astype(np.float32)))
+    return ContextTrees(languages, levels)
+
+
+def code_lengths(trees: ContextTrees, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Bits of every text under every language."""
-    grams = _grams(data, bounds)
-    a = int(trees.symbol.max()) + 1
-    at = [trees.symbol[grams >> np.uint32(8 * back) & np.uint32(255)] for back in range(4)]
-    context = rows[(at[3] * a + at[2]) * a + at[1]]
-    return per_text(trees.bits[context * np.int64(a) + at[0]], bounds)
+    grams, where = np.unique(_grams(data, bounds), return_inverse=True)
+    return per_text(trees.code_lengths(grams)[where], bounds)
 
 
 def identify_language(docs: DataFrame, trees: ContextTrees, text: str = "text") -> DataFrame:
@@ -149,12 +147,11 @@ def identify_language(docs: DataFrame, trees: ContextTrees, text: str = "text")
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trees = shared.value
-        rows = trees.context_rows()
         for batch in batches:
             bits = np.zeros((len(batch), len(trees.languages)))
             sizes = np.ones(len(batch))
             for first, last, data, bounds in text_runs(batch, RUN_BYTES):
-                bits[first:last] = code_lengths(trees, rows, data, bounds)
+                bits[first:last] = code_lengths(trees, data, bounds)
                 sizes[first:last] = np.maximum(1, np.diff(bounds))
             best = bits.argmin(1)
             least = bits[np.arange(len(batch)), best]
