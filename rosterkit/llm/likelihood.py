@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, functions as F
 
-from rosterkit.llm.store import stored
+from rosterkit.llm.store import stored, using
 from rosterkit.llm.text import LOWER, NOT_SPACE, SpanHasher, per_text, text_runs, word_spans
 
 #: Words of one corpus dictionary are gathered over so many bytes before they are exchanged.
@@ -181,6 +181,19 @@ def fit_pieces(pieces: Pieces, counts: DataFrame, rounds: int = 3) -> Pieces:
     return pieces
 
 
+def _least_count(words: DataFrame, most: int) -> int:
+    """A count `n` that at most `most` words reach, found from how many words there are in each sixteenth of an octave."""
+    steps = (words.where("n > 0").groupBy(F.floor(16 * F.log2("n")).alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("least"), F.max("n").alias("greatest"))
+             .orderBy(F.desc("step")).collect())
+    least = steps[0]["greatest"] + 1 if steps else 1
+    for step in steps:
+        most -= step["words"]
+        if most < 0:
+            break
+        least = step["least"]
+    return least
+
+
 def score_texts(docs: DataFrame, learn: Column, vocabulary: str, frequent_words: int = 100_000) -> DataFrame:
     """Add the likelihood columns to every row of `docs`, learning from rows where `learn` is true.
 
@@ -191,10 +204,16 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary: str, frequent_words:
     the driver.
 
     The `frequent_words` most frequent words are looked up in the tasks; each text's other words
-    are joined with the counts, so no table that grows with the corpus is broadcast.
+    are joined with the counts, so no table that grows with the corpus is broadcast.  Columns of the
+    added names in the input are replaced.
     """
+    return _score_texts(docs.withColumn("_learn", F.coalesce(learn, F.lit(False))), vocabulary, frequent_words)
+
+
+@using("text", "_learn")
+def _score_texts(docs: DataFrame, vocabulary: str, frequent_words: int) -> DataFrame:
     spark = docs.sparkSession
-    rows = docs.withColumn("learn", F.coalesce(learn, F.lit(False)))
+    rows = docs.withColumnRenamed("_learn", "learn")
     counts = stored(word_counts(rows), "word-counts")
     texts = rows.where("learn").count()
     words, distinct = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -218,7 +237,7 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary: str, frequent_words:
     scored = stored(counts.select(
         "hash", "n", (F.log10(F.col("n") + SMOOTHING) - F.lit(float(total))).alias("base"),
         F.arrow_udf(log_marginals, "double")("word", "n").alias("score")), "word-scores")
-    top = scored.orderBy(F.desc("n"), "hash").limit(frequent_words).toPandas().sort_values("hash")
+    top = scored.where(F.col("n") >= _least_count(scored, frequent_words)).toPandas().sort_values("hash")
     shared_top = spark.sparkContext.broadcast({c: top[c].to_numpy() for c in top})
 
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from rosterkit.llm.components import connected_components
-from rosterkit.llm.store import bit_filter, stored
+from rosterkit.llm.store import bit_filter, stored, using
 from rosterkit.llm.text import LOWER, NOT_SPACE, SpanHasher, mix, text_runs, word_spans
 
 #: Length of a set's parity sketch, a power of two.
@@ -156,6 +156,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where((100 + percent) * both >= percent * (F.size("a_shingles") + F.size("b_shingles"))).select("a", "b"))
 
 
+@using("doc_id", "text")
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Replace `text` by `n_shingles`, `component_id` and `group_id` in every row of `docs`.
 
@@ -164,6 +165,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     if their sets are at least `percent` % similar by Jaccard; `component_id` is the least doc_id
     reachable by links, the row's own among them.  `group_id` names the component where doc_ids are
     not unique; it is null for a text without words.  Sets are compared by 64-bit hashes.
+    Columns of these names in the input are replaced.
     """
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

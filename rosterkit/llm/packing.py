@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
 from rosterkit.llm.byte_pairs import SPLIT, Encoder, load_ranks
-from rosterkit.llm.store import stored
+from rosterkit.llm.store import stored, using
 
 #: White space that the fast tokenizer's matcher gives up on; such texts take the slower encoder, with the same tokens.
 LONG_SPACE = regex.compile(r"\s{100000}")
@@ -81,6 +81,7 @@ def pack(sizes: np.ndarray, lengths: dict[int, float]) -> tuple[np.ndarray, np.n
     return bins, offsets, np.array(cheapest, np.int64)[bins]
 
 
+@using("text")
 def pack_texts(docs: DataFrame, vocabulary: str, lengths: dict[int, float], pieces_together: int = 50_000) -> DataFrame:
     """Every token of every text and where it goes.
 
@@ -91,7 +92,7 @@ def pack_texts(docs: DataFrame, vocabulary: str, lengths: dict[int, float], piec
     Texts longer than the longest of `lengths` (permitted length: cost) are cut into pieces of that
     length and a rest.  A text without tokens, also a null one, has one row without a sequence.
     Pieces are packed in random groups of about `pieces_together`.  `vocabulary` is a file of token
-    ranks on the driver.
+    ranks on the driver.  Columns of these names in the input are replaced.
     """
     longest = max(lengths)
     encoding = docs.sparkSession.sparkContext.broadcast(load_ranks(vocabulary))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from rosterkit.llm.store import stored
+from rosterkit.llm.store import stored, using
 
 #: Kinds in the order in which spans are listed.
 KINDS = ["email", "ip", "card", "phone"]
@@ -104,6 +104,7 @@ def _discover(known: DataFrame, tokens: DataFrame, least_known: int, trust: floa
     return found
 
 
+@using("text")
 def find_personal_data(docs: DataFrame, least_known: int = 5, trust: float = 0.5) -> DataFrame:
     """Add `base_spans` and `spans` to every row: arrays of (kind, start, end), by kind and start.
 
@@ -111,7 +112,7 @@ def find_personal_data(docs: DataFrame, least_known: int = 5, trust: float = 0.5
     patterns' identifiers, `spans` also those discovered in context, which never overlap a base
     one.  A pattern is trusted if it stands around at least `least_known` different known
     identifiers of the kind and these are at least the share `trust` of all in it.  A null text
-    has no spans; repeated rows each keep theirs.
+    has no spans; repeated rows each keep theirs.  Columns of these names in the input are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = stored(docs.withColumns({

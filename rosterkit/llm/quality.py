@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from rosterkit.llm.store import stored
+from rosterkit.llm.store import stored, using
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -89,13 +89,14 @@ def _roots(moments: DataFrame) -> DataFrame:
     return moments.drop(*[f"c{i}{j}" for i, j in _PAIRS])
 
 
+@using("text", "lang", "source")
 def judge_quality(docs: DataFrame, cutoff: float = 14.0, smallest_group: int = 50, steps: int = 4) -> DataFrame:
     """Add the statistics, `base_failed`, `distance` and `kept` to every row with columns text, lang and source.
 
     A row is kept if it passes the base rules and its squared distance is at most `cutoff`.  The
     base rules' failures take no part in the estimates.  Sources with fewer than `smallest_group`
     texts of a language are estimated together; null languages and sources form groups of their
-    own.  Repeated rows are judged alike.
+    own.  Repeated rows are judged alike.  Columns of the added names in the input are replaced.
     """
     rows = stored(with_statistics(docs).withColumn("base_failed", base_failed()).withColumns(_vector())
                   .withColumn("_lang", F.coalesce("lang", F.lit(""))).withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("none"))), "text-statistics")

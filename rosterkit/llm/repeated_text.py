@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from rosterkit.llm.store import stored
+from rosterkit.llm.store import stored, using
 from rosterkit.llm.text import SpanHasher, text_runs
 
 #: Bytes that decide where an anchor is, and that suffixes must share to be compared.
@@ -116,13 +116,15 @@ def _repeated(group: list[tuple[bytes, bytes, int, int, int]], length: int) -> I
             yield key, place - len(before) + earlier[0], place - len(before) + earlier[-1] + length
 
 
+@using("doc_id", "text")
 def remove_repeated_text(docs: DataFrame, length: int = 50) -> DataFrame:
     """Replace `text` by what is left of its UTF-8 bytes, `kept` (binary), and counts.
 
     A byte goes if it lies in `length` bytes that also start in a document with a smaller doc_id,
     judged on the texts as given; matches stay within a text.  Adds `n_bytes`, `n_removed` and
     `n_spans`, the number of unbroken removed stretches.  A null text is empty; a null doc_id comes
-    after all others.  Repeated rows are treated alike, as their doc_ids are equal.
+    after all others.  Repeated rows are treated alike, as their doc_ids are equal.  Columns of
+    these names in the input are replaced.
     """
     rows = docs.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)),
                              "_key": F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.coalesce("text", F.lit("")))})
