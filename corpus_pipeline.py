@@ -3,7 +3,8 @@
 `STAGES` lists the stages in order.  Each takes the session, the documents its predecessor kept and
 the folder of the tables, and returns documents with the same columns; the last returns the pieces
 of the packed sequences.  `run` applies them all to the folder's documents and writes each
-stage's result to the session's shared folder before the next one reads it.
+stage's result to the session's shared folder before the next one reads it.  Further columns of the
+documents pass through unchanged, whatever their names, up to the packing.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from rosterkit.llm import contamination, language, near_duplicates, packing, personal_data
 from rosterkit.llm.jobs import SEQUENCE_LENGTHS
-from rosterkit.llm.store import stored
+from rosterkit.llm.store import stored, using
 
 #: A text that takes more bits for a byte than this in every learned language is in none of them.
 MOST_BITS_PER_BYTE = 12.0
@@ -25,6 +26,7 @@ def _key() -> Column:
     return F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.coalesce("text", F.lit("")))
 
 
+@using("doc_id", "text", "lang")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a letter or in no learned language; fill in missing languages."""
     judged = language.identify_language(docs, language.learn_languages(docs))
@@ -32,6 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return judged.where(known).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+@using("doc_id", "text")
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the least doc_id of every group of near duplicates."""
     grouped = stored(near_duplicates.near_duplicates(docs.select("doc_id", "text", _key().alias("key"))), "groups")
@@ -44,6 +47,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
     return once.unionByName(left.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select(docs.columns)
 
 
+@using("doc_id", "text")
 def drop_test_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a test item, or a whole shorter item."""
     items = spark.read.parquet(f"{root}/benchmark.parquet")
@@ -52,6 +56,7 @@ def drop_test_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     return docs.withColumn("key", _key()).join(hit, "key", "left_anti").select(docs.columns)
 
 
+@using("doc_id", "text", "n_chars")
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     masked = personal_data.mask_personal_data(personal_data.find_personal_data(docs))
