@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from rosterkit.llm import byte_pairs, collocations, contamination, language, likelihood, near_duplicates, packing, page_text, personal_data, quality, repeated_text, search, toxicity
+from rosterkit.llm.store import stored
 
 
 def fold(folds: int) -> Column:
@@ -63,17 +64,15 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def document_toxicity(spark: SparkSession, root: str, sample: int = 30_000) -> DataFrame:
-    """Toxicity of every document, learned from about `sample` labels of three quarters of the documents.
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of three quarters of the documents.
 
-    The labels are picked before they meet the texts, so they are few enough to broadcast.
+    The labelled texts are stored, as learning reads them several times.
     """
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", (fold(4) == 2).alias("held_out"), "text")
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic").where(fold(4) != 2)
-    share = sample / max(1, labels.count())
-    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
-    model = toxicity.learn_toxicity(docs.where("not held_out").join(F.broadcast(picked), "doc_id"), sample)
-    return toxicity.score_toxicity(docs, model).drop("text")
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic").where("toxic is not null")
+    labelled = stored(docs.where("not held_out and text is not null").join(labels, "doc_id").select("text", "toxic"), "labelled-texts")
+    return toxicity.score_toxicity(docs, toxicity.learn_toxicity(labelled)).drop("text")
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -190,16 +190,14 @@ def calibrate(evidence: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> np.ndar
         x[:, np.argmin(w[:-1])] = 0
 
 
-def learn_toxicity(labelled: DataFrame, sample: int = 30_000) -> Toxicity:
+def learn_toxicity(labelled: DataFrame) -> Toxicity:
     """Learn from columns `text` and `toxic` (0 or 1); rows with a null in either are left out.
 
-    About `sample` whole texts are learned from, picked by a hash of the text.  A word or
-    beginning is a marker if it is more frequent in toxic texts, by so much that none of all words
-    would be expected to get there by chance.  Its weight is by how much it raises the log-odds.
+    A word or beginning is a marker if it is more frequent in toxic texts, by so much that none of
+    all words would be expected to get there by chance.  Its weight is by how much it raises the
+    log-odds.
     """
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic is not null")
-    share = sample / max(1, rows.count())
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
 
     def trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(28 ** 3, dtype=np.int64)
@@ -214,7 +212,7 @@ def learn_toxicity(labelled: DataFrame, sample: int = 30_000) -> Toxicity:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["gram", "n"])
 
-    grams = picked.select("text").mapInArrow(trigrams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    grams = rows.select("text").mapInArrow(trigrams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
     table = np.zeros(28 ** 3)
     table[grams["gram"]] = grams["n"]
     table = table.reshape(28, 28, 28) + 0.01
@@ -233,9 +231,9 @@ def learn_toxicity(labelled: DataFrame, sample: int = 30_000) -> Toxicity:
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(marked), pa.array(np.bincount(at, minlength=len(found)))],
                                                  names=["hash", "marked", "n"])
 
-    texts, toxic = picked.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    texts, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     rate = (toxic + 1) / (texts + 2)
-    counts = (picked.mapInArrow(count, "hash long, marked long, n long")
+    counts = (rows.mapInArrow(count, "hash long, marked long, n long")
               .groupBy("hash").agg(F.sum("marked").alias("marked"), F.sum("n").alias("n")).where(F.col("marked") > rate * F.col("n")).persist())
     share_toxic, clean = F.col("marked") / F.col("n"), F.col("n") - F.col("marked")
     surprise = F.col("marked") * F.log(share_toxic / rate) + F.when(clean > 0, clean * F.log((1 - share_toxic) / (1 - rate))).otherwise(0.0)
@@ -250,7 +248,7 @@ def learn_toxicity(labelled: DataFrame, sample: int = 30_000) -> Toxicity:
             strongest, total = _evidence(batch.column("text"), model, decoder).round(2).T
             yield pa.RecordBatch.from_arrays([pa.array(strongest), pa.array(total), batch.column("toxic")], names=["strongest", "total", "toxic"])
 
-    fit = (picked.mapInArrow(weigh, "strongest double, total double, toxic int").where("total > 0")
+    fit = (rows.mapInArrow(weigh, "strongest double, total double, toxic int").where("total > 0")
            .groupBy("strongest", "total").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas().astype(float))
     return replace(model, calibration=calibrate(fit[["strongest", "total"]].to_numpy(), fit["toxic"].to_numpy(), fit["n"].to_numpy()))
 

@@ -17,7 +17,7 @@ OPERATORS = {
     "language": lambda docs: language.identify_language(docs, language.learn_languages(docs)),
     "near duplicates": near_duplicates.near_duplicates,
     "likelihood": lambda docs: likelihood.score_texts(docs, F.col("doc_id") > 1, f"{TOKENIZERS}/piece_bpe_32k.model"),
-    "toxicity": lambda docs: toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs.select("text", F.lit(0).alias("toxic")), 100)),
+    "toxicity": lambda docs: toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs.select("text", F.lit(0).alias("toxic")))),
     "packing": lambda docs: packing.pack_texts(docs, f"{TOKENIZERS}/byte_bpe_50k.tiktoken", SEQUENCE_LENGTHS),
     "repeated text": repeated_text.remove_repeated_text,
     "personal data": personal_data.find_personal_data,

@@ -231,6 +231,15 @@ def test_markers_outlive_wrong_labels_and_clean_uses(spark):
     assert (predicted, other) == (1, 0) and abs(score - 0.9) < 0.03
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    """Made-up texts; one in a hundred holds the insult and is labelled."""
+    toxic = F.col("id") % 100 == 0
+    text = F.concat(F.when(toxic, "the idiot ").otherwise("the and that "), F.char(97 + F.col("id") % 26))
+    model = toxicity.learn_toxicity(spark.range(60_000).select(text.alias("text"), toxic.cast("int").alias("toxic")))
+    rate = 601 / 60_002
+    assert abs(model.weights.max() - np.log((600 + rate) / (1 - rate) / (rate / (1 - rate)))) < 1e-9
+
+
 def test_signs_in_spaced_words_doubled_letters_and_signs_at_the_end(spark):
     """Made-up texts; the insult stands for what a labelled corpus would hold."""
     rng = random.Random(4)
