@@ -1,12 +1,17 @@
 """Removal of byte strings that also occur in an earlier document, by merging sorted suffix runs.
 
 Not every suffix is needed.  Among the places in any 50 bytes where a short string may begin, the
-one with the least hash is an anchor; equal strings have equal anchors, so comparing the
-suffixes at anchors, with the bytes before them, finds every repeated string.  Anchors whose
-first bytes occur in one document only are left out at once.  The others' suffixes are sorted where
-they are and exchanged as front-coded runs: each suffix as the length of the prefix it shares with
-the one before, and the rest.  A loser tree merges the runs; it knows how much of each run's head
-agrees with the last suffix put out and never compares those bytes again.
+one with the least hash is an anchor; equal strings have equal anchors.  All strings with one anchor
+make up a stretch of text around it, and inside a copied passage the copies' stretches are equal.  So
+hashes of stretches are compared first: only the earliest document keeps one of several equal ones.
+What is left are stretches that agree in part, mostly at the ends of copied passages.  A string in
+two of them covers the same half around the anchor in both, so stretches without a half in common
+with another are done with, too.
+
+The others' suffixes at the anchors are sorted where they are and exchanged as front-coded runs: each
+suffix as the length of the prefix it shares with the one before, and the rest.  A loser tree merges
+the runs; it knows how much of each run's head agrees with the last suffix put out and never compares
+those bytes again.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from rosterkit.llm.store import stored, using
@@ -25,21 +31,80 @@ from rosterkit.llm.text import SpanHasher, text_runs
 ANCHOR = 16
 
 
-def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the anchors of all strings of `length` bytes within texts, and the hashes of their first bytes."""
+#: Bytes of text whose stretches are compared in one group.
+TOGETHER = 25_000_000
+#: What is sent of a stretch: hashes of its halves and of all of it, its text's doc_id and row, where it starts, its size and where its anchor is.
+STRETCH = {"left": "<u4", "right": "<u4", "whole": "<u4", "doc": "<i8", "row": "<i4", "start": "<i4", "size": "<i4", "anchor": "<i4"}
+FOUND = {"hash": "<u8", "whole": "<u8", "left": "<u4", "right": "<u4", "row": "<i4", "start": "<i4", "size": "<i4", "anchor": "<i4"}
+SPAN = {"row": "<i4", "start": "<i4", "end": "<i4"}
+PLACE = {"row": "<i4", "place": "<i4"}
+#: Columns of which only the steps are sent, as their rows are in order.
+_STEPS = ("doc", "row")
+
+
+def _packed(columns: dict[str, np.ndarray], types: dict[str, str]) -> bytes:
+    """Columns of equal length as compressed bytes."""
+    steps = {name: np.diff(columns[name].astype(kind), prepend=np.zeros(1, kind)) if name in _STEPS else columns[name] for name, kind in types.items()}
+    data = b"".join(steps[name].astype(kind).tobytes() for name, kind in types.items())
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, types: dict[str, str]) -> dict[str, np.ndarray]:
+    data = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    n, at, columns = len(data) // sum(np.dtype(kind).itemsize for kind in types.values()), 0, {}
+    for name, kind in types.items():
+        values = np.frombuffer(data, kind, n, at)
+        columns[name] = np.cumsum(values, dtype=kind) if name in _STEPS else values
+        at += values.nbytes
+    return columns
+
+
+def _joined(parts: list[dict[str, np.ndarray]], types: dict[str, str]) -> dict[str, np.ndarray]:
+    return {name: np.concatenate([np.zeros(0, kind), *(part[name] for part in parts)]) for name, kind in types.items()}
+
+
+def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """The anchors of all strings of `length` bytes within texts, each with the stretch that its strings cover.
+
+    `hash` is that of the anchor's first bytes.  `left` and `right` are hashes of the halves around
+    the anchor, 0 where no string covers the half.
+    """
+    hasher = SpanHasher(data)
     starts = np.arange(max(0, len(data) - ANCHOR + 1))
-    hashes = SpanHasher(data)(starts, starts + ANCHOR)
-    room = np.uint64(max(1, int(len(data)).bit_length()))
-    least = (hashes >> room << room) | starts.astype(np.uint64)
+    least = (hasher(starts, starts + ANCHOR) >> np.uint64(32) << np.uint64(32)) | starts.astype(np.uint64)
     width, wanted = 1, length - ANCHOR + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
         width += step
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    whole = text[:len(least)] == text[length - 1:length - 1 + len(least)] if len(least) else np.zeros(0, bool)
-    places = np.unique(least[whole] & ((np.uint64(1) << room) - np.uint64(1))).astype(np.int64)
-    return places, hashes[places].view(np.int64)
+    whole = np.flatnonzero(text[:len(least)] == text[length - 1:length - 1 + len(least)]) if len(least) else np.zeros(0, np.int64)
+    anchor = (least[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    new = np.flatnonzero(np.diff(anchor, prepend=-1))
+    place, first, end = anchor[new], whole[new], whole[np.append(new[1:], len(anchor))[:len(new)] - 1] + length
+    back = (length - ANCHOR) // 2
+    left, right = first <= place - back, end >= place - back + length
+    halves = {"left": np.zeros(len(place), np.uint64), "right": np.zeros(len(place), np.uint64)}
+    halves["left"][left] = hasher(place[left] - back, place[left] + ANCHOR) >> np.uint64(32) | np.uint64(1)
+    halves["right"][right] = hasher(place[right], place[right] - back + length - 1) >> np.uint64(32) | np.uint64(1)
+    return {"hash": hasher(place, place + ANCHOR), "whole": hasher(first, end), **halves, "row": text[place], "start": first, "size": end - first, "anchor": place - first}
+
+
+def _compare(found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Which stretches an earlier document has too, and which of the others have a half in common with a different one."""
+    halves = found["left"].astype(np.uint64) << np.uint64(32) | found["right"]
+    order = np.lexsort((found["doc"], found["whole"], halves))
+    new = np.append(True, (np.diff(halves[order]) != 0) | (np.diff(found["whole"][order]) != 0))[:len(order)]
+    group, first = np.cumsum(new) - 1, order[new]
+    gone, similar = np.zeros(len(order), bool), np.zeros(len(first), bool)
+    gone[order] = found["doc"][order] > found["doc"][first][group]
+    for half in ("left", "right"):
+        values = found[half][first]
+        _, of, count = np.unique(values, return_inverse=True, return_counts=True)
+        similar |= (count[of] > 1) & (values > 0)
+    partly = np.zeros(len(order), bool)
+    partly[order] = similar[group]
+    return gone, partly & ~gone
 
 
 def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -129,20 +194,74 @@ def remove_repeated_text(docs: DataFrame, length: int = 50) -> DataFrame:
     rows = docs.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)),
                              "_key": F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.coalesce("text", F.lit("")))})
 
-    def place_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    groups = max(12, size // TOGETHER)
+
+    def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            docs, keys = (batch.column(name).to_numpy() for name in ("_doc", "_key"))
+            parts = []
             for first, _, data, bounds in text_runs(batch.column("text")):
-                places, hashes = anchors(data, bounds, length)
-                of = np.searchsorted(bounds, places, "right") - 1
-                row = pa.array(first + of)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes), batch.column("_doc").take(row), batch.column("_key").take(row), pa.array((places - bounds[of]).astype(np.int32))],
-                    names=["hash", "doc", "key", "place"])
-
-    placed = rows.select("text", "_doc", "_key").mapInArrow(place_anchors, "hash long, doc long, key long, place int")
-    several = placed.groupBy("hash").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("hash")
-    wanted = stored(placed.join(several, "hash").groupBy("key").agg(F.array_sort(F.collect_set("place")).alias("places")), "anchors")
-    total = wanted.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0]
+                part = stretches(data, bounds, length)
+                part["start"] = part["start"] - bounds[part["row"]]
+                parts.append({name: (values + first if name == "row" else values).astype(FOUND[name]) for name, values in part.items()})
+            found = _joined(parts, FOUND)
+            found["doc"] = docs[found["row"]]
+            order = np.lexsort((found["doc"], found["whole"]))
+            new = np.append(True, np.diff(found["whole"][order]) != 0)[:len(order)]
+            gone = np.zeros(len(order), bool)
+            gone[order] = found["doc"][order] > found["doc"][order[new]][np.cumsum(new) - 1]
+            name = int.from_bytes(hashlib.blake2b(keys.tobytes(), digest_size=8).digest(), "little", signed=True)
+            spans = _packed({"row": found["row"][gone], "start": found["start"][gone], "end": (found["start"] + found["size"])[gone]}, SPAN)
+            out = [(name % groups, name, None, keys.tobytes(), spans)]
+            to = (found["hash"] % np.uint64(groups)).astype(np.int64)
+            left = np.flatnonzero(~gone)
+            left = left[np.argsort(to[left], kind="stable")]
+            for part in np.split(left, np.flatnonzero(np.diff(to[left])) + 1):
+                if len(part):
+                    out.append((int(to[part[0]]), name, _packed({column: found[column][part] for column in STRETCH}, STRETCH), None, None))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+                                             names=["group", "batch", "stretches", "keys", "gone"])
+
+    def compare(sent: pa.Table) -> pa.Table:
+        settled = sent.filter(pc.is_valid(sent["keys"]))
+        out = [(*row.values(), None) for row in settled.select(["batch", "keys", "gone"]).to_pylist()]
+        sent = sent.filter(pc.is_valid(sent["stretches"]))
+        parts = [_unpacked(part.as_py(), STRETCH) for part in sent["stretches"]]
+        found = _joined(parts, STRETCH)
+        gone, partly = _compare(found)
+        ends = np.cumsum([0, *(len(part["row"]) for part in parts)])
+        for name, first, end in zip(sent["batch"].to_pylist(), ends, ends[1:]):
+            own = {column: values[first:end] for column, values in found.items()}
+            lost, asked = gone[first:end], partly[first:end]
+            if lost.any() or asked.any():
+                spans = {"row": own["row"][lost], "start": own["start"][lost], "end": (own["start"] + own["size"])[lost]}
+                out.append((name, None, _packed(spans, SPAN), _packed({"row": own["row"][asked], "place": (own["start"] + own["anchor"])[asked]}, PLACE)))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+                        names=["batch", "keys", "gone", "places"])
+
+    def by_text(answers: pa.Table) -> pa.Table:
+        keys = np.frombuffer(next(part.as_py() for part in answers["keys"] if part.is_valid), np.int64)
+        gone = _joined([_unpacked(part.as_py(), SPAN) for part in answers["gone"]], SPAN)
+        order = np.lexsort((gone["start"], gone["row"]))
+        row, start, end = (gone[name][order] for name in SPAN)
+        reach = np.maximum.accumulate(row.astype(np.int64) << 32 | end)
+        new = np.append(True, (row[1:].astype(np.int64) << 32 | start[1:]) > reach[:-1])[:len(row)]
+        last = np.append(new[1:], True)[:len(row)]
+        spans = pa.StructArray.from_arrays([pa.array(start[new]), pa.array((reach[last] & 0xFFFFFFFF).astype(np.int32))], ["start", "end"])
+        asked = _joined([_unpacked(part.as_py(), PLACE) for part in answers["places"] if part.is_valid], PLACE)
+        order = np.argsort(asked["row"], kind="stable")
+        every = np.arange(len(keys) + 1)
+        return pa.table([pa.array(keys), pa.ListArray.from_arrays(np.searchsorted(row[new], every).astype(np.int32), spans),
+                         pa.ListArray.from_arrays(np.searchsorted(asked["row"][order], every).astype(np.int32), pa.array(asked["place"][order]))],
+                        names=["key", "spans", "places"])
+
+    sent = rows.select("text", "_doc", "_key").mapInArrow(find_stretches, "group int, batch long, stretches binary, keys binary, gone binary")
+    answers = sent.groupBy("group").applyInArrow(compare, "batch long, keys binary, gone binary, places binary")
+    compared = stored(answers.groupBy("batch").applyInArrow(by_text, "key long, spans array<struct<start: int, end: int>>, places array<int>")
+                      .where("size(spans) > 0 or size(places) > 0"), "compared-stretches")
+    wanted = compared.where("size(places) > 0").groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
+    total = compared.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0]
     buckets = max(12, total // 200_000)
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,12 +290,13 @@ def remove_repeated_text(docs: DataFrame, length: int = 50) -> DataFrame:
             r = rows[of]
             group.append((r["before"][at], suffix, r["doc"][at], r["key"][at], r["place"][at]))
         found.extend(_repeated(group, length))
-        return pa.table([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], [], []))], names=["key", "start", "end"])
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*found) if found else [[]] * 3, (pa.int64(), pa.int32(), pa.int32()))], names=["key", "start", "end"])
 
     runs = (rows.select("text", "_doc", "_key").dropDuplicates(["_key"]).join(wanted, F.col("_key") == F.col("key")).select("text", "_doc", "_key", "places")
             .mapInArrow(cut_runs, "bucket int, shared array<int>, rest array<binary>, before array<binary>, doc array<long>, key array<long>, place array<int>"))
-    spans = runs.groupBy("bucket").applyInArrow(merge, "key long, start long, end long")
-    gone = stored(spans.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    merged = runs.groupBy("bucket").applyInArrow(merge, "key long, start int, end int").select("key", F.array(F.struct("start", "end")).alias("spans"))
+    gone = stored(merged.unionByName(compared.where("size(spans) > 0").select("key", "spans"))
+                  .groupBy("key").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
                   .select("key", "spans.start", "spans.end"), "repeated-spans")
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")

@@ -79,6 +79,15 @@ def test_repeated_text_matches_a_scan_in_order(docs, texts):
     assert all(bytes(r["kept"]) == expected[r["doc_id"]] for r in found)
 
 
+def test_copies_are_settled_before_any_merge():
+    rng = random.Random(5)
+    passage = bytes(rng.choices(range(97, 123), k=400))
+    bounds = np.arange(31) * len(passage)
+    found = repeated_text.stretches(np.frombuffer(passage * 30, np.uint8), bounds, 50)
+    gone, partly = repeated_text._compare(found | {"doc": found["row"]} | {half: found[half].astype(np.uint32) for half in ("left", "right", "whole")})
+    assert (gone == (found["row"] > 0)).all() and not partly.any()
+
+
 def test_merged_runs_are_sorted():
     rng = random.Random(3)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(0, 9))) for _ in range(rng.randint(0, 20))) for _ in range(7)]
