@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.functions.status import is_active
@@ -37,25 +37,35 @@ def _day(value) -> dt.date:
 def snapshot_features(roles: DataFrame, days: list[dt.date], with_label: bool) -> DataFrame:
     """Per (person, snapshot day) working on that day: features, and the label if asked.
 
-    Each role row is expanded only to the snapshot days it can inform (those on
-    or after its start), then grouped per person and day with partial
-    aggregation.  A role that ends after the day counts as open on that day.
+    Role rows are brought together by person before each is expanded to the
+    snapshot days it can inform, so no expanded row is exchanged.  These are
+    the days on or after its start and, for an exit, those it labels.  A role
+    that ends after the day counts as open on that day.
     """
     snap = F.array(*[F.lit(d.isoformat()).cast("date") for d in days])
-    rows = roles.filter(F.col("system_id").isNotNull() & F.col("start_date").isNotNull())
-    known = rows.select("*", F.explode(F.filter(snap, lambda c: c >= F.col("start_date"))).alias("c"))
-    working_now = ((F.col("end_date").isNull() | (F.col("end_date") > F.col("c")))
+    rows = (roles.filter(F.col("system_id").isNotNull() & F.col("start_date").isNotNull())
+            .select("system_id", "team_id", "title_id", "employee_type", "start_date", "end_date").repartition("system_id"))
+    left = F.col("employee_type") == FORMER
+
+    def informs(c: Column) -> Column:
+        started = c >= F.col("start_date")
+        return started | (left & (F.col("start_date") <= F.date_add(c, HORIZON_DAYS))) if with_label else started
+
+    known = rows.select("*", F.explode(F.filter(snap, informs)).alias("c"))
+    started = F.col("start_date") <= F.col("c")
+    working_now = (started & (F.col("end_date").isNull() | (F.col("end_date") > F.col("c")))
                    & is_active(F.col("employee_type")))
     current = F.struct(F.col("start_date"), F.col("title_id"), F.col("team_id"),
                        F.col("employee_type"))
     feats = known.groupBy("system_id", "c").agg(
         F.min("start_date").alias("hire"),
-        F.count(F.lit(1)).alias("roles_so_far"),
-        F.count_if(F.col("employee_type") == FORMER).alias("exits_so_far"),
-        F.count_distinct("team_id").alias("team_moves"),
+        F.count_if(started).alias("roles_so_far"),
+        F.count_if(started & left).alias("exits_so_far"),
+        F.count_distinct(F.when(started, F.col("team_id"))).alias("team_moves"),
         F.max(F.when(working_now, current)).alias("now"),
+        F.max(F.when(started, 0.0).otherwise(1.0)).alias("label"),
     ).filter(F.col("now").isNotNull())
-    out = feats.select(
+    return feats.select(
         "system_id", "c",
         F.datediff("c", "hire").cast("double").alias("tenure_days"),
         F.datediff("c", "now.start_date").cast("double").alias("role_days"),
@@ -64,14 +74,8 @@ def snapshot_features(roles: DataFrame, days: list[dt.date], with_label: bool) -
         (F.col("now.employee_type") == CONTRACTOR).cast("double").alias("is_contractor"),
         F.coalesce(F.col("now.title_id").isin(*LEADER_TITLE_IDS), F.lit(False)).cast("double")
         .alias("is_leader"),
-        F.coalesce(F.col("now.title_id").cast("string"), F.lit("none")).alias("title"))
-    if not with_label:
-        return out
-    later = rows.filter(F.col("employee_type") == FORMER).select(
-        "system_id", F.explode(F.filter(snap, lambda c: (F.col("start_date") > c) & (
-            F.col("start_date") <= F.date_add(c, HORIZON_DAYS)))).alias("c")).distinct() \
-        .withColumn("label", F.lit(1.0))
-    return out.join(later, ["system_id", "c"], "left").fillna({"label": 0.0})
+        F.coalesce(F.col("now.title_id").cast("string"), F.lit("none")).alias("title"),
+        *(["label"] if with_label else []))
 
 
 def training_days(cutoff: dt.date, count: int = TRAINING_SNAPSHOTS) -> list[dt.date]:

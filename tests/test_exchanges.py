@@ -3,6 +3,7 @@
 import datetime as dt
 
 from rosterkit.operators.metrics import month_end_presence
+from rosterkit.plans.risk import snapshot_features
 from tests.conftest import SAMPLE_ROLES
 
 
@@ -10,6 +11,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_risk_features_exchange_only_role_rows(sample):
+    days = [dt.date(2018, 6, 1), dt.date(2019, 6, 1)]
+    assert _plan(snapshot_features(sample.team_roles, days, with_label=True)).count("Exchange ") == 1
+
+
 def test_month_end_rosters_are_dealt_out_evenly(sample):
     rows = month_end_presence(sample.team_roles.coalesce(1), "2015-01-01", "2019-12-31", rows_per_task=40)
     months = rows.rdd.mapPartitions(lambda part: [[r["dt"] for r in part]]).collect()
