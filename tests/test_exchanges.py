@@ -3,7 +3,9 @@
 import datetime as dt
 
 from rosterkit.operators.metrics import month_end_presence
+from rosterkit.plans import reports
 from rosterkit.plans.risk import snapshot_features
+from rosterkit.sources.tables import scan_table, write_table
 from tests.conftest import SAMPLE_ROLES
 
 
@@ -11,6 +13,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_leavers_report_reads_the_log_once(spark, sample, workdir):
+    write_table(sample.change_log, workdir, "change_log")
+    db = sample.replace(change_log=scan_table(spark, workdir, "change_log"))
+    assert _plan(reports.former_employees(db)).count("change_log.parquet") == 1
+
+
 def test_risk_features_exchange_only_role_rows(sample):
     days = [dt.date(2018, 6, 1), dt.date(2019, 6, 1)]
     assert _plan(snapshot_features(sample.team_roles, days, with_label=True)).count("Exchange ") == 1
