@@ -225,10 +225,12 @@ def _each(change: Callable[[np.ndarray], bytes], batch: pa.Array) -> pa.Array:
 
 
 def token_bytes(tokens: str | Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit numbers, one after another; the form of token files."""
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield _each(lambda ids: ids.astype("<u4").tobytes(), batch)
+    """Token ids as little-endian unsigned 32-bit numbers, one after another; the form of token files.
+
+    Like the function that `decoder` returns, it takes single batches, so that Spark runs both in one Python process.
+    """
+    def pack(batch: pa.Array) -> pa.Array:
+        return _each(lambda ids: ids.astype("<u4").tobytes(), batch)
 
     return F.arrow_udf(pack, "binary")(tokens)
 
@@ -239,10 +241,11 @@ def decoder(spark: SparkSession, vocabulary: str) -> Callable[[str | Column], Co
     Tokens need not end where characters do, so the result is binary; null tokens give no bytes.
     """
     ranks = spark.sparkContext.broadcast(load_ranks(vocabulary))
+    spelled: dict[int, bytes] = {}
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spelled = {rank: token for token, rank in ranks.value.items()}
-        for batch in batches:
-            yield _each(lambda ids: b"".join(map(spelled.__getitem__, ids.tolist())), batch)
+    def decode(batch: pa.Array) -> pa.Array:
+        if not spelled:
+            spelled.update((rank, token) for token, rank in ranks.value.items())
+        return _each(lambda ids: b"".join(map(spelled.__getitem__, ids.tolist())), batch)
 
     return F.arrow_udf(decode, "binary")

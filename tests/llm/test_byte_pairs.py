@@ -77,3 +77,12 @@ def test_round_trip_with_odd_rows(spark, ranks, vocabulary):
         assert row["file"] == b"".join(token.to_bytes(4, "little") for token in expected)
     assert docs.select(byte_pairs.decoder(spark, vocabulary)(F.lit(None).cast("array<int>"))).first()[0] == b""
     assert byte_pairs.encode_texts(docs.limit(0), vocabulary).count() == 0
+
+
+def test_bytes_and_ids_come_from_one_python_process(spark, workdir):
+    with open(f"{workdir}/bytes.tiktoken", "wb") as lines:
+        lines.writelines(base64.b64encode(bytes([i])) + b" %d\n" % i for i in range(256))
+    ids = spark.createDataFrame([([104, 105],), (None,)], "tokens array<int>")
+    both = ids.select(byte_pairs.token_bytes("tokens").alias("ids"), byte_pairs.decoder(spark, f"{workdir}/bytes.tiktoken")("tokens").alias("text"))
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(map(bytes, r)) for r in both.collect()] == [(b"h\0\0\0i\0\0\0", b"hi"), (b"", b"")]
