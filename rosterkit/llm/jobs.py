@@ -67,11 +67,12 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of three quarters of the documents.
 
-    The labelled texts are stored, as learning reads them several times.
+    The labelled texts are stored, as learning reads them several times.  Texts and labels meet by
+    doc_id whatever their number, so the disk needed is in proportion to the texts at every size.
     """
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", (fold(4) == 2).alias("held_out"), "text")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic").where("toxic is not null")
-    labelled = stored(docs.where("not held_out and text is not null").join(labels, "doc_id").select("text", "toxic"), "labelled-texts")
+    labelled = stored(docs.where("not held_out and text is not null").join(labels.hint("merge"), "doc_id").select("text", "toxic"), "labelled-texts")
     return toxicity.score_toxicity(docs, toxicity.learn_toxicity(labelled)).drop("text")
 
 
