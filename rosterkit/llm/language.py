@@ -163,7 +163,8 @@ def identify_language(docs: DataFrame, trees: ContextTrees, text: str = "text")
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     if not trees.languages:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "bits_per_byte": F.lit(None).cast("double")})
-    guess = F.arrow_udf(predict, "lang string, score double, bits double")(F.col(text))
+    # Filters on the new columns would otherwise be moved below the prediction and repeat it.
+    guess = F.arrow_udf(predict, "lang string, score double, bits double").asNondeterministic()(F.col(text))
     scored = docs.withColumn("_guess", guess)
 
     def known(field: str, other: Column) -> Column:

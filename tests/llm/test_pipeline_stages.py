@@ -38,6 +38,11 @@ def test_language_drops_texts_without_letters(spark, root):
     assert sorted(r.doc_id for r in kept(pipeline.keep_known_languages, spark, docs, root)) == [1, 5]
 
 
+def test_language_is_predicted_once(spark, root):
+    found = pipeline.keep_known_languages(spark, documents(spark, [(1, prose(1)), (5, prose(5))]), root)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_one_of_each_group_stays(spark, root):
     copy = prose(1)
     docs = documents(spark, [(4, copy), (2, copy), (7, copy + " once"), (8, prose(8)), (8, prose(8)), (9, None), (None, prose(10))])
